@@ -21,7 +21,9 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        if math.isinf(v) or v == 0:
+            return v
+        return float(f"{v:.{digits}g}")
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -50,12 +52,22 @@ def rows_of(pdf, columns, digits):
     return sorted(out, key=repr)
 
 
-def assert_same(spark_df, data_dir, sql, digits=6):
+def assert_same(spark_df, data_dir, sql, digits=9):
     got = spark_df.toPandas()
     want = duck(data_dir, sql)
     cols = list(got.columns)
     assert cols == list(want.columns), (cols, list(want.columns))
     g, w = rows_of(got, cols, digits), rows_of(want, cols, digits)
     assert len(g) == len(w), (len(g), len(w))
-    diffs = [(a, b) for a, b in zip(g, w) if a != b]
+    diffs = [(a, b) for a, b in zip(g, w) if not _close(a, b)]
     assert not diffs, diffs[:5]
+
+
+def _close(a, b):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+    return a == b
