@@ -390,7 +390,7 @@ l AS (SELECT label, min(line_no) AS id FROM label_lists WHERE list_id = 'cam-sm'
 SELECT n.name, coalesce(l.id, -1)::INTEGER AS label_id FROM n LEFT JOIN l ON l.label = n.name
 """
 
-_CHOSEN_SQL = f"""
+CHOSEN_REPLY_CONCEPTS_SQL = f"""
 WITH c AS ({_CONCEPTS_SQL}),
 rep AS (SELECT DISTINCT video_id, frame_no, requested_at, body FROM c),
 best AS (
@@ -402,7 +402,7 @@ SELECT c.* FROM c JOIN best USING (video_id, frame_no, requested_at, body)
 """
 
 VIDEO_CONCEPT_SUMMARY_SQL = rf"""
-WITH ch AS ({_CHOSEN_SQL}),
+WITH ch AS ({CHOSEN_REPLY_CONCEPTS_SQL}),
 pf AS (
   SELECT video_id, frame_no, lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS concept, max(value) AS v
   FROM ch GROUP BY ALL
