@@ -8,6 +8,7 @@ the descriptors of one test image vote for the image's class.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
@@ -266,11 +267,24 @@ FOREST_GRID = [
 
 
 def tune_random_forest(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, parallelism: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    parallelism: int = 16,
+    rows_per_partition: int = 50_000,
 ) -> DataFrame:
     """Test error of every forest setting on word histograms, the best marked
-    ``chosen`` (lowest error, then lowest grid position) and refitted."""
-    h = word_histograms(spark, data_dir).where(F.col("n_descriptors") > 0).persist()
+    ``chosen`` (lowest error, then lowest grid position) and refitted.
+
+    Settings are fitted concurrently from a thread pool (Spark runs their jobs
+    side by side) and scored with the forest's standard prediction, a single
+    transform per setting.
+    """
+    h = word_histograms(spark, data_dir).where(F.col("n_descriptors") > 0)
+    # One histogram row per image: size the partitions by row count so that
+    # hundreds of small fits are not dominated by near-empty tasks.
+    n_rows = h.count()
+    h = h.repartition(max(1, math.ceil(n_rows / rows_per_partition))).persist()
     train = h.where(F.col("split") == "train")
     test = h.where(F.col("split") == "test")
 
@@ -278,7 +292,7 @@ def tune_random_forest(
         pos, (trees, subset, impurity, depth) = item
         model = fit_forest(train, num_trees=trees, subset=subset, impurity=impurity, max_depth=depth,
                            max_bins=100, seed=pos)
-        preds = forest_hard_vote(model, test, keep=["label_id"])
+        preds = tree_predict(model, test, keep=["label_id"])
         err = preds.agg(F.avg((F.col("prediction") != F.col("label_id")).cast("double"))).first()[0]
         return (pos, trees, subset, impurity, depth, float(err) if err is not None else None)
 
