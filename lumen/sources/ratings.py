@@ -20,18 +20,24 @@ RATING_SCHEMA = T.StructType(
     ]
 )
 
-_DIGITS = r"^[0-9]+\z"
+# A valid record: four tab-separated runs of ASCII digits, each with optional
+# surrounding spaces, and at most one trailing carriage return.  One anchored
+# match decides validity; the groups are then cast to the declared types.
+RECORD = r"^ *([0-9]+) *\t *([0-9]+) *\t *([0-9]+) *\t *([0-9]+) *\r?\z"
 
 
-def _fields(line: Column) -> Column:
+def _field_count(line: Column) -> Column:
     # Drop exactly one trailing carriage return (\z is the true end of input;
     # '$' would also match before a final line terminator), then split on tab.
-    return F.split(F.regexp_replace(line, r"\r\z", ""), "\t", -1)
+    return F.size(F.split(F.regexp_replace(line, r"\r\z", ""), "\t", -1))
 
 
-def _typed_field(fields: Column, i: int, dtype: T.DataType) -> Column:
-    raw = F.trim(F.get(fields, i))
-    return F.when(raw.rlike(_DIGITS), raw.try_cast(dtype))
+def _typed(line: Column) -> list[Column]:
+    shaped = line.rlike(RECORD)
+    return [
+        F.when(shaped, F.regexp_extract(line, RECORD, i + 1).try_cast(f.dataType)).alias(f.name)
+        for i, f in enumerate(RATING_SCHEMA.fields)
+    ]
 
 
 def with_parsed_rating(df: DataFrame, line_col: str = "line") -> DataFrame:
@@ -43,29 +49,26 @@ def with_parsed_rating(df: DataFrame, line_col: str = "line") -> DataFrame:
     digits that fits its type.
     """
     line = F.col(line_col)
-    fields = _fields(line)
-    typed = [
-        _typed_field(fields, i, f.dataType).alias(f.name)
-        for i, f in enumerate(RATING_SCHEMA.fields)
-    ]
-    out = df.select("*", F.size(fields).alias("_nf"), *typed)
+    out = df.select("*", *_typed(line))
     all_ok = F.lit(True)
     for f in RATING_SCHEMA.fields:
         all_ok = all_ok & F.col(f.name).isNotNull()
     reason = (
-        F.when(F.regexp_replace(line, r"[ \r]", "") == "", F.lit("blank"))
-        .when(F.col("_nf") != 4, F.lit("field_count"))
-        .when(~all_ok, F.lit("not_integer"))
+        F.when(all_ok, F.lit(None).cast("string"))
+        .when(F.regexp_replace(line, r"[ \r]", "") == "", F.lit("blank"))
+        .when(_field_count(line) != 4, F.lit("field_count"))
+        .otherwise(F.lit("not_integer"))
     )
-    return out.withColumn("reason", reason).drop("_nf")
+    return out.withColumn("reason", reason)
 
 
 def parse_ratings(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Valid records only, as ``user_id int, item_id int, rating int, ts bigint``."""
-    parsed = with_parsed_rating(lines, line_col)
-    return parsed.where(F.col("reason").isNull()).select(
-        *[F.col(f.name) for f in RATING_SCHEMA.fields]
-    )
+    typed = lines.select(*_typed(F.col(line_col)))
+    cond = F.lit(True)
+    for f in RATING_SCHEMA.fields:
+        cond = cond & F.col(f.name).isNotNull()
+    return typed.where(cond)
 
 
 def reject_ratings(lines: DataFrame, line_col: str = "line") -> DataFrame:
