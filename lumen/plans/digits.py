@@ -198,3 +198,51 @@ def save_head(run_weights: np.ndarray, bias: np.ndarray, labels: list[str], path
     ensure_local_dir(os.path.dirname(local_path(path)))
     with open(local_path(path), "w", encoding="utf-8") as fh:
         json.dump({"version": version, "labels": labels, "weights": run_weights.tolist(), "bias": bias.tolist()}, fh)
+
+
+def _cnn_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split_digits(spark, data_dir).where(F.col("label_id").between(0, 9))
+
+
+def train_digit_cnn(
+    spark: SparkSession, data_dir: str, steps: int = 100, batch_size: int = 128, seed: int = 0
+) -> DataFrame:
+    """Two-block CNN trained data-parallel on training digits; predictions for testing digits.
+
+    Only 28 x 28 one-channel images reach the network; others are rejected
+    when the image table is read.
+    """
+    from lumen.operators.convnet import predictions, train
+
+    rows = _cnn_rows(spark, data_dir)
+    training = rows.where(F.col("split") == "training").select(
+        "path", "x", F.col("label_id").alias("y")
+    ).persist()
+    params, _ = train(training, steps=steps, batch_size=batch_size, seed=seed)
+    training.unpersist()
+    return predictions(rows.where(F.col("split") == "testing"), params, keep=["path", "label_id"])
+
+
+def run_train_digit_cnn(
+    spark: SparkSession, data_dir: str, out_dir: str, steps: int = 100, batch_size: int = 128, seed: int = 0
+) -> dict:
+    """Train, log loss by step, save the weights and report accuracy and rejected images."""
+    from lumen.operators.convnet import predictions, train
+
+    files = read_table(spark, data_dir, "image_files").where(F.col("path").rlike(r"^corpus/digits/[^/]+/[^/]+$"))
+    rejected = files.count() - digit_images(spark, data_dir).count()
+    rows = _cnn_rows(spark, data_dir)
+    training = rows.where(F.col("split") == "training").select("path", "x", F.col("label_id").alias("y")).persist()
+    params, log = train(training, steps=steps, batch_size=batch_size, seed=seed)
+    training.unpersist()
+    spark.createDataFrame(log, "step int, cross_entropy double").write.mode("overwrite").parquet(f"{out_dir}/log")
+    spark.createDataFrame(
+        [(k, list(v.shape), v.reshape(-1).astype(float).tolist()) for k, v in params.items()],
+        "name string, shape array<int>, values array<double>",
+    ).write.mode("overwrite").parquet(f"{out_dir}/weights")
+    pred = predictions(rows.where(F.col("split").isin("testing", "validation")), params, keep=["path", "label_id", "split"])
+    acc = {
+        r["split"]: r["acc"]
+        for r in pred.groupBy("split").agg(F.avg((F.col("prediction") == F.col("label_id")).cast("double")).alias("acc")).collect()
+    }
+    return {"testing": acc.get("testing"), "validation": acc.get("validation"), "rejected": rejected}
