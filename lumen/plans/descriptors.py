@@ -480,3 +480,34 @@ cnt AS (SELECT label_id, prediction, count(*) AS n FROM r GROUP BY label_id, pre
 SELECT a.c AS label_id, b.c AS prediction, coalesce(cnt.n, 0)::BIGINT AS n
 FROM cls a CROSS JOIN cls b LEFT JOIN cnt ON cnt.label_id = a.c AND cnt.prediction = b.c
 """
+
+DESCRIPTOR_QUARANTINE_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, line FROM descriptor_lines
+  WHERE (starts_with(file_name, 'train/') OR starts_with(file_name, 'test/')) AND rtrim(line) <> ''
+)
+SELECT l.file_name, l.line_no, l.line FROM l
+ANTI JOIN ({VALID_DESCRIPTORS_SQL}) v ON v.file_name = l.file_name AND v.line_no = l.line_no
+"""
+
+CLASSIFY_WORDS_NAIVE_BAYES_SQL = f"""
+WITH hh AS (SELECT * FROM ({WORD_HISTOGRAMS_SQL}) WHERE n_descriptors > 0),
+t AS (SELECT * FROM hh WHERE split = 'train'),
+e AS (SELECT label_id, generate_subscripts(features, 1) AS j, unnest(features) AS v FROM t),
+s AS (SELECT label_id, j, sum(v) AS s FROM e GROUP BY label_id, j),
+tot AS (SELECT label_id, sum(s) AS total FROM s GROUP BY label_id),
+nc AS (SELECT label_id, count(*) AS n_c FROM t GROUP BY label_id),
+g AS (SELECT sum(n_c) AS n_all, count(*) AS k FROM nc),
+th AS (
+  SELECT s.label_id, list(ln(s.s + 1.0) - ln(tot.total + {VOCAB_SIZE}.0) ORDER BY s.j) AS theta
+  FROM s JOIN tot USING (label_id) GROUP BY s.label_id
+),
+m AS (SELECT nc.label_id, ln(nc.n_c + 1.0) - ln(g.n_all + g.k * 1.0) AS prior, th.theta FROM nc, g, th WHERE th.label_id = nc.label_id),
+sc AS (
+  SELECT x.file_name, x.label_id, m.label_id AS c,
+    m.prior + list_sum(list_transform(x.features, lambda v, i: v * m.theta[i])) AS score
+  FROM hh x, m WHERE x.split = 'test'
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, c) AS rn FROM sc)
+SELECT file_name, label_id, c AS prediction FROM r WHERE rn = 1
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumen.operators.matching import collect_templates
+from lumen.plans.matching import FIRST_DETECTIONS_SQL
 from lumen.plans.digits import labels_of
 from lumen.plans.serving import CAMERA_MODEL, DIGIT_MODEL, camera_head, digit_head
 from lumen.session import fresh_dir, read_table
@@ -61,3 +62,32 @@ def stream_first_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     detections = first_detections_stream(stream, templates)
     out = _run(spark, detections, "stream-first-detections")
     return out.select("video_id", "template_id", "frame_no", "seq", F.col("n_matches").cast("bigint"))
+
+
+CLASSIFY_CAMERA_STREAM_SQL = """
+WITH f AS (
+  SELECT device_id, frame_seq, arg_min(struct_pack(w := width, h := height, p := pixels), captured_at) AS r
+  FROM camera_frames GROUP BY device_id, frame_seq
+), ok AS (
+  SELECT device_id, frame_seq, r.p AS pixels FROM f WHERE r.w * r.h = 256 AND r.p IS NOT NULL AND len(r.p) = 256
+), x AS (
+  SELECT device_id, frame_seq,
+    flatten(list_transform(pixels, lambda p: [((p >> 16) & 255) / 255.0, ((p >> 8) & 255) / 255.0, (p & 255) / 255.0])) AS x
+  FROM ok
+), z AS (
+  SELECT x.device_id, x.frame_seq, w.class_id,
+    w.bias + list_sum(list_transform(x.x, lambda v, i: v * w.weights[i])) AS z
+  FROM x, model_weights w WHERE w.model_id = 'cam-sm'
+), p AS (
+  SELECT *, exp(z - max(z) OVER (PARTITION BY device_id, frame_seq)) AS e FROM z
+), q AS (
+  SELECT device_id, frame_seq, class_id, e / sum(e) OVER (PARTITION BY device_id, frame_seq) AS score FROM p
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id, frame_seq ORDER BY score DESC, class_id) AS rank FROM q
+)
+SELECT r.device_id, r.frame_seq, r.rank::INTEGER AS rank, r.class_id, l.label, r.score
+FROM r LEFT JOIN label_lists l ON l.list_id = 'cam-sm' AND l.line_no = r.class_id
+WHERE rank <= 3
+"""
+
+STREAM_FIRST_DETECTIONS_SQL = FIRST_DETECTIONS_SQL

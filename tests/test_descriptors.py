@@ -87,3 +87,16 @@ def test_approx_within_bound(spark):
     ok = sum(1 for r in approx if r.dist2 <= 1.05 * exact[(r.file_name, r.line_no)] + 1e-9)
     assert ok >= 0.99 * len(approx)
     assert all(0 <= r.word < 400 for r in approx)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "fn,sql",
+    [
+        (dp.descriptor_quarantine, dp.DESCRIPTOR_QUARANTINE_SQL),
+        (dp.classify_words_naive_bayes, dp.CLASSIFY_WORDS_NAIVE_BAYES_SQL),
+    ],
+    ids=["descriptor_quarantine", "classify_words_naive_bayes"],
+)
+def test_more_descriptor_queries_match_sql(spark, fn, sql, sf):
+    assert_same(fn(spark, data_dir(sf)), data_dir(sf), sql)

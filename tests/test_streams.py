@@ -82,3 +82,12 @@ def test_detection_stream_restart_in_frame_order(spark, scratch):
     run()
     cols = ["video_id", "template_id", "frame_no", "seq", "n_matches"]
     assert _rows(spark.read.parquet(sink), cols) == _rows(matching.first_detections(spark, d), cols)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_stream_sql(spark, sf):
+    from tests.oracle import assert_same
+
+    d = data_dir(sf)
+    assert_same(streams.classify_camera_stream(spark, d), d, streams.CLASSIFY_CAMERA_STREAM_SQL)
+    assert_same(streams.stream_first_detections(spark, d), d, streams.STREAM_FIRST_DETECTIONS_SQL)
