@@ -86,6 +86,7 @@ MATCH_SCHEMA = T.StructType(
 
 
 def _match_one_pair(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.drop_duplicates(["_role", "frame_no", "kp_id"])
     model = pdf[pdf["_role"] == 0]
     target = pdf[pdf["_role"] == 1]
     if len(model) < 2 or target.empty:
@@ -108,7 +109,11 @@ def _match_one_pair(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def match_pairs(keypoints: DataFrame, pairs: DataFrame) -> DataFrame:
     """Accepted matches of every consecutive pair: each later-frame keypoint with
-    its nearest earlier-frame keypoint when it passes the ratio test."""
+    its nearest earlier-frame keypoint when it passes the ratio test.
+
+    Exact copies of a keypoint are dropped inside each pair's group, so the
+    keypoint table is shuffled once (to its pairs), not once more to drop copies.
+    """
     kp = keypoints.select("video_id", "frame_no", "kp_id", "descriptor")
     as_model = kp.join(pairs, ["video_id", "frame_no"]).select(
         "video_id", F.col("frame_no").alias("_pair_frame"), "frame_no", "kp_id", "descriptor", F.lit(0).alias("_role")
@@ -136,19 +141,19 @@ def collect_templates(templates: DataFrame) -> dict[int, tuple[np.ndarray, np.nd
     }
 
 
-TEMPLATE_COUNT_SCHEMA = T.StructType(
+MATCHED_SCHEMA = T.StructType(
     [
         T.StructField("video_id", T.StringType()),
         T.StructField("frame_no", T.IntegerType()),
         T.StructField("template_id", T.IntegerType()),
-        T.StructField("n", T.LongType()),
+        T.StructField("kp_id", T.IntegerType()),
     ]
 )
 
 
-def template_match_counts(keypoints: DataFrame, templates: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Partial counts of frame keypoints matching each template (``n`` per
-    batch; sum them per frame and template)."""
+def template_matched_keypoints(keypoints: DataFrame, templates: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``video_id, frame_no, template_id, kp_id`` of every frame keypoint row that
+    passes the ratio test against a template (a narrow map over the scan)."""
     ids = sorted(templates)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,22 +167,26 @@ def template_match_counts(keypoints: DataFrame, templates: dict[int, tuple[np.nd
                     continue
                 _, d1, d2 = two_nearest(x, desc)
                 ok = ratio_ok(d1, d2)
-                if not ok.any():
-                    continue
-                hit = pdf.loc[ok, ["video_id", "frame_no"]]
-                counts = hit.groupby(["video_id", "frame_no"], sort=False).size().reset_index(name="n")
-                counts["template_id"] = tid
-                yield counts[["video_id", "frame_no", "template_id", "n"]]
+                if ok.any():
+                    hit = pdf.loc[ok, ["video_id", "frame_no", "kp_id"]].copy()
+                    hit["template_id"] = tid
+                    yield hit[["video_id", "frame_no", "template_id", "kp_id"]]
 
-    return keypoints.select("video_id", "frame_no", "descriptor").mapInPandas(run, TEMPLATE_COUNT_SCHEMA)
+    return keypoints.select("video_id", "frame_no", "kp_id", "descriptor").mapInPandas(run, MATCHED_SCHEMA)
 
 
 def match_templates(keypoints: DataFrame, templates: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """``video_id, frame_no, template_id, n_matches`` for every frame and template, zeros included."""
+    """``video_id, frame_no, template_id, n_matches`` for every frame and template, zeros included.
+
+    Matching runs on the raw keypoint rows; exact copies are removed afterwards
+    by counting distinct matched keypoint ids, so only small id tuples are
+    shuffled, never descriptors.
+    """
     counts = (
-        template_match_counts(keypoints, templates)
+        template_matched_keypoints(keypoints, templates)
+        .distinct()
         .groupBy("video_id", "frame_no", "template_id")
-        .agg(F.sum("n").alias("n_matches"))
+        .agg(F.count(F.lit(1)).alias("n_matches"))
     )
     ids = F.array(*[F.lit(int(t)) for t in sorted(templates)])
     grid = keypoints.select("video_id", "frame_no").distinct().select(

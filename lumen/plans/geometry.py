@@ -29,7 +29,6 @@ from lumen.operators.geometry import condition_number, is_convex, project, ransa
 from lumen.operators.matching import (
     MAX_TEMPLATE_VALUES,
     consecutive_pairs,
-    distinct_keypoints,
     ratio_ok,
     two_nearest,
 )
@@ -53,6 +52,8 @@ _PAIR_FIT = T.StructType(
 
 
 def _fit_pair(pdf: pd.DataFrame) -> pd.DataFrame:
+    # Sorted so that the random draws do not depend on the order rows arrive in.
+    pdf = pdf.drop_duplicates(["_role", "frame_no", "kp_id"]).sort_values(["_role", "kp_id"])
     model = pdf[pdf["_role"] == 0]
     target = pdf[pdf["_role"] == 1]
     video = pdf["video_id"].iloc[0]
@@ -95,7 +96,7 @@ def affine_fits(keypoints: DataFrame) -> DataFrame:
 
 def verify_affine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affine map and inlier count of every consecutive frame pair."""
-    return affine_fits(distinct_keypoints(read_table(spark, data_dir, "frame_keypoints")))
+    return affine_fits(read_table(spark, data_dir, "frame_keypoints"))
 
 
 def detect_key_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +130,7 @@ _TEMPLATE_MATCH = T.StructType(
         T.StructField("video_id", T.StringType()),
         T.StructField("frame_no", T.IntegerType()),
         T.StructField("template_id", T.IntegerType()),
+        T.StructField("kp_id", T.IntegerType()),
         T.StructField("x", T.DoubleType()),
         T.StructField("y", T.DoubleType()),
         T.StructField("tx", T.DoubleType()),
@@ -153,13 +155,13 @@ def template_matches(keypoints: DataFrame, templates: dict[int, tuple[np.ndarray
                 nearest, d1, d2 = two_nearest(x, desc)
                 ok = ratio_ok(d1, d2)
                 if ok.any():
-                    hit = pdf.loc[ok, ["video_id", "frame_no", "x", "y"]].copy()
+                    hit = pdf.loc[ok, ["video_id", "frame_no", "kp_id", "x", "y"]].copy()
                     hit["template_id"] = tid
                     hit["tx"] = pts[nearest[ok], 0]
                     hit["ty"] = pts[nearest[ok], 1]
                     yield hit[[f.name for f in _TEMPLATE_MATCH.fields]]
 
-    return keypoints.select("video_id", "frame_no", "x", "y", "descriptor").mapInPandas(run, _TEMPLATE_MATCH)
+    return keypoints.select("video_id", "frame_no", "kp_id", "x", "y", "descriptor").mapInPandas(run, _TEMPLATE_MATCH)
 
 
 _FRAME_FIT = T.StructType(
@@ -176,6 +178,7 @@ _FRAME_FIT = T.StructType(
 
 
 def _fit_frame(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.drop_duplicates(["kp_id"]).sort_values("kp_id")
     video, frame, tid = pdf["video_id"].iloc[0], int(pdf["frame_no"].iloc[0]), int(pdf["template_id"].iloc[0])
     src = pdf[["tx", "ty"]].to_numpy()
     dst = pdf[["x", "y"]].to_numpy()
@@ -195,7 +198,7 @@ def homography_fits(keypoints: DataFrame, templates: DataFrame) -> DataFrame:
 
 def verify_homography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projective map and inlier count for each frame and reference object with matches."""
-    kp = distinct_keypoints(read_table(spark, data_dir, "frame_keypoints"))
+    kp = read_table(spark, data_dir, "frame_keypoints")
     fits = homography_fits(kp, read_table(spark, data_dir, "template_keypoints"))
     return fits.select("video_id", "frame_no", "template_id", "n_matches", "n_inliers", "h")
 
@@ -238,7 +241,7 @@ def outlines(fits: DataFrame, info: DataFrame) -> DataFrame:
 
 def project_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlines of accepted detections: well-conditioned maps with convex outlines."""
-    kp = distinct_keypoints(read_table(spark, data_dir, "frame_keypoints"))
+    kp = read_table(spark, data_dir, "frame_keypoints")
     t = read_table(spark, data_dir, "template_keypoints")
     o = outlines(homography_fits(kp, t), template_info(t))
     return o.select("video_id", "frame_no", "template_id", "label_id", "n_inliers", "cond", "quad")
@@ -261,20 +264,22 @@ def keypoints_in_outlines(keypoints: DataFrame, detections: DataFrame) -> DataFr
     """Keypoints inside each detected outline, under the outline's class label."""
     d = detections.select("video_id", "frame_no", "template_id", "label_id", "quad")
     j = keypoints.select("video_id", "frame_no", "kp_id", "x", "y", "descriptor").join(d, ["video_id", "frame_no"])
-    return j.where(inside(F.col("quad"), F.col("x"), F.col("y"))).select(
-        "video_id", "frame_no", "template_id", "kp_id", "label_id", "descriptor"
+    return (
+        j.where(inside(F.col("quad"), F.col("x"), F.col("y")))
+        .select("video_id", "frame_no", "template_id", "kp_id", "label_id", "descriptor")
+        .dropDuplicates(["video_id", "frame_no", "template_id", "kp_id"])
     )
 
 
 def points_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frame keypoints inside every accepted object outline, labelled with its class."""
-    kp = distinct_keypoints(read_table(spark, data_dir, "frame_keypoints"))
+    kp = read_table(spark, data_dir, "frame_keypoints")
     return keypoints_in_outlines(kp, project_bounds(spark, data_dir))
 
 
 def harvest_template_descriptors(spark: SparkSession, data_dir: str, n: int = FIRST_DETECTIONS) -> DataFrame:
     """Labelled descriptors inside found objects, first ``n`` accepted frames per object."""
-    kp = distinct_keypoints(read_table(spark, data_dir, "frame_keypoints"))
+    kp = read_table(spark, data_dir, "frame_keypoints")
     bounds = project_bounds(spark, data_dir)
     firsts = first_accepted(bounds.withColumnRenamed("n_inliers", "n_matches"), n).select(
         "video_id", "template_id", "frame_no"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lumen.operators.matching import (
     collect_templates,
     consecutive_pairs,
-    distinct_keypoints,
     match_pairs,
     match_templates,
 )
@@ -21,7 +20,8 @@ FIRST_DETECTIONS = 11
 
 
 def _keypoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_keypoints(read_table(spark, data_dir, "frame_keypoints"))
+    # Exact copies are dropped by the matching operators themselves.
+    return read_table(spark, data_dir, "frame_keypoints")
 
 
 def _pairs(kp: DataFrame) -> DataFrame:

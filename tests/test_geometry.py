@@ -61,3 +61,11 @@ def test_video_jobs_consistent(spark):
     assert all(len(v) <= 11 for v in per.values())
     labels = {r.template_id: r.label_id for r in spark.read.parquet(f"{d}/template_keypoints.parquet").collect()}
     assert all(labels[r.template_id] == r.label_id for r in harvest)
+
+
+def test_fits_do_not_depend_on_partitioning(spark):
+    d = data_dir("sf0.01")
+    kp = spark.read.parquet(f"{d}/frame_keypoints.parquet")
+    a = {(r.video_id, r.frame_no): (r.n_inliers, r.transform) for r in geometry.affine_fits(kp).collect()}
+    b = {(r.video_id, r.frame_no): (r.n_inliers, r.transform) for r in geometry.affine_fits(kp.repartition(7).sortWithinPartitions("kp_id", ascending=False)).collect()}
+    assert a == b
