@@ -142,7 +142,7 @@ def sample_balanced(pool: DataFrame, n: int, seed: int) -> DataFrame:
         F.element_at(label_arr, (F.floor(u_label * len(labels)) + 1).cast("int")).alias("label"),
         u_file.alias("_u"),
     )
-    picked = draws.join(F.broadcast(sizes), "label").select(
+    picked = draws.join(sizes, "label").select(
         "draw_no", "label", F.floor(F.col("_u") * F.col("size")).cast("bigint").alias("seq")
     )
     return picked.join(numbered.select("label", "seq", "path"), ["label", "seq"]).select("draw_no", "path", "label")
