@@ -272,6 +272,7 @@ def tune_random_forest(
     model_dir: str | None = None,
     parallelism: int = 16,
     rows_per_partition: int = 50_000,
+    grid: list[tuple[int, str, str, int]] | None = None,
 ) -> DataFrame:
     """Test error of every forest setting on word histograms, the best marked
     ``chosen`` (lowest error, then lowest grid position) and refitted.
@@ -297,7 +298,7 @@ def tune_random_forest(
         return (pos, trees, subset, impurity, depth, float(err) if err is not None else None)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, enumerate(FOREST_GRID)))
+        results = list(pool.map(run, enumerate(grid or FOREST_GRID)))
     best = min((r for r in results if r[5] is not None), key=lambda r: (r[5], r[0]), default=None)
     rows = [(*r, best is not None and r[0] == best[0]) for r in results]
     if model_dir and best is not None:

@@ -100,3 +100,27 @@ def test_approx_within_bound(spark):
 )
 def test_more_descriptor_queries_match_sql(spark, fn, sql, sf):
     assert_same(fn(spark, data_dir(sf)), data_dir(sf), sql)
+
+
+def test_grid_search_marks_one_best(spark, scratch):
+    grid = [(4, "sqrt", "gini", 3), (5, "all", "entropy", 4), (4, "log2", "gini", 5)]
+    rows = dp.tune_random_forest(spark, data_dir("sf0.01"), model_dir=f"{scratch}/best", grid=grid).collect()
+    assert [r.grid_pos for r in sorted(rows, key=lambda r: r.grid_pos)] == [0, 1, 2]
+    assert sum(r.chosen for r in rows) == 1
+    best = min(rows, key=lambda r: (r.error, r.grid_pos))
+    assert best.chosen and all(0 <= r.error <= 1 for r in rows)
+    assert len(dp.FOREST_GRID) == 224 and dp.FOREST_GRID[0] == (4, "all", "gini", 3)
+
+
+def test_vocabulary_rejects_bad_lines(spark):
+    from lumen.sources.descriptors import read_vocabulary
+
+    good = " ".join(["1.5"] * 128)
+    ok = _lines(spark, [("v.txt", good), ("v.txt", good)])
+    assert read_vocabulary(ok, "v.txt").count() == 2
+    bad = _lines(spark, [("v.txt", good), ("v.txt", " ".join(["nan"] * 128))])
+    with pytest.raises(ValueError):
+        read_vocabulary(bad, "v.txt")
+    gap = spark.createDataFrame([Row(file_name="v.txt", line_no=i, line=good) for i in (0, 2)])
+    with pytest.raises(ValueError):
+        read_vocabulary(gap, "v.txt")

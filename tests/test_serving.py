@@ -100,3 +100,12 @@ def test_camera_classifier_brute_force(spark):
         rows.sort()
         assert [c for _, c, _ in rows] == [c for c, _ in want[key]]
         assert all(math.isclose(s, ws, rel_tol=1e-9) for (_, _, s), (_, ws) in zip(rows, want[key]))
+
+
+def test_label_list_written_in_id_order(spark, scratch):
+    d = data_dir("sf0.01")
+    serving.write_label_list(spark, d, "wide", f"{scratch}/labels.txt")
+    with open(f"{scratch}/labels.txt", encoding="utf-8") as fh:
+        names = fh.read().split("\n")[:-1]
+    want = [r.label for r in spark.read.parquet(f"{d}/label_lists.parquet").where("list_id = 'wide'").orderBy("line_no").collect()]
+    assert names == want
