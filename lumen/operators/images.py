@@ -163,17 +163,3 @@ def gray_bytes(h: pd.Series, w: pd.Series, c: pd.Series, data: pd.Series) -> pd.
             g = gray_of(_pixels(hh, ww, cc, dd))
             out.append(np.trunc(g).astype(np.uint8).tobytes())
     return pd.Series(out, dtype=object)
-
-
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def unpack_argb(pixels: pd.Series) -> pd.Series:
-    """Packed ARGB ints to interleaved red, green, blue scaled to 0–1."""
-    out = []
-    for p in pixels:
-        if p is None:
-            out.append(None)
-            continue
-        v = np.asarray(p, dtype=np.int64) & 0xFFFFFFFF
-        rgb = np.stack([(v >> 16) & 255, (v >> 8) & 255, v & 255], axis=1).reshape(-1)
-        out.append(rgb.astype(np.float64) / 255.0)
-    return pd.Series(out, dtype=object)

@@ -7,10 +7,8 @@ usable image decodes to one gray channel of 28 x 28; its input vector is the
 
 from __future__ import annotations
 
-import json
 import os
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -193,13 +191,6 @@ def run_training_metric_log(spark: SparkSession, data_dir: str, log_dir: str, st
     return log
 
 
-def save_head(run_weights: np.ndarray, bias: np.ndarray, labels: list[str], path: str, version: str) -> None:
-    """Save a linear head with its label list and version as JSON."""
-    ensure_local_dir(os.path.dirname(local_path(path)))
-    with open(local_path(path), "w", encoding="utf-8") as fh:
-        json.dump({"version": version, "labels": labels, "weights": run_weights.tolist(), "bias": bias.tolist()}, fh)
-
-
 def _cnn_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_digits(spark, data_dir).where(F.col("label_id").between(0, 9))
 
