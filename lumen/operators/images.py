@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumen.functions.png import decode_png
+from lumen.operators.partitioning import spread
 
 DECODED = T.StructType(
     [
@@ -46,7 +47,8 @@ def decode_image(content: pd.Series) -> pd.DataFrame:
 
 def decoded(df: DataFrame, content: str = "content", keep: tuple[str, ...] = ("path",)) -> DataFrame:
     """``*keep, is_valid, height, width, n_channels, data``."""
-    return df.select(*keep, decode_image(F.col(content)).alias("_img")).select(*keep, "_img.*")
+    rows = spread(df.select(*dict.fromkeys([*keep, content])))
+    return rows.select(*keep, decode_image(F.col(content)).alias("_img")).select(*keep, "_img.*")
 
 
 def _pixels(h, w, c, data) -> np.ndarray:

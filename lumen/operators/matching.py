@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumen.operators.partitioning import spread
+
 MAX_TEMPLATE_VALUES = 20_000_000
 _CHUNK = 256
 
@@ -172,7 +174,7 @@ def template_matched_keypoints(keypoints: DataFrame, templates: dict[int, tuple[
                     hit["template_id"] = tid
                     yield hit[["video_id", "frame_no", "template_id", "kp_id"]]
 
-    return keypoints.select("video_id", "frame_no", "kp_id", "descriptor").mapInPandas(run, MATCHED_SCHEMA)
+    return spread(keypoints.select("video_id", "frame_no", "kp_id", "descriptor")).mapInPandas(run, MATCHED_SCHEMA)
 
 
 def match_templates(keypoints: DataFrame, templates: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumen.operators.partitioning import spread
+
 MAX_VOCAB_VALUES = 20_000_000
 _CHUNK = 64
 
@@ -96,4 +98,4 @@ def assign_words(
             out["dist2"] = d2
             yield out
 
-    return df.select(*keep, features).mapInPandas(score, schema)
+    return spread(df.select(*keep, features)).mapInPandas(score, schema)

@@ -29,6 +29,7 @@ from lumen.operators.models import (
     tree_predict,
 )
 from lumen.operators.nearest import assign_words as assign_nearest, collect_centers
+from lumen.operators.partitioning import spread
 from lumen.operators.votes import majority, vote_counts, vote_shares as shares
 from lumen.session import read_table
 from lumen.sources.descriptors import (
@@ -320,7 +321,7 @@ def fit_vocabulary(
     ``k`` is capped at the number of distinct descriptors, as k-means cannot
     place more centres than there are distinct points.
     """
-    pool = pool_descriptors(spark, data_dir).select(array_to_vector("features").alias("fv")).persist()
+    pool = spread(pool_descriptors(spark, data_dir).select(array_to_vector("features").alias("fv"))).persist()
     distinct = pool.distinct().count()
     km = KMeans(featuresCol="fv", k=max(1, min(k, distinct)), maxIter=max_iter, seed=seed)
     model = km.fit(pool)

@@ -32,6 +32,7 @@ from lumen.operators.matching import (
     ratio_ok,
     two_nearest,
 )
+from lumen.operators.partitioning import spread
 from lumen.plans.matching import FIRST_DETECTIONS, first_accepted, key_frames
 from lumen.session import read_table
 
@@ -161,7 +162,9 @@ def template_matches(keypoints: DataFrame, templates: dict[int, tuple[np.ndarray
                     hit["ty"] = pts[nearest[ok], 1]
                     yield hit[[f.name for f in _TEMPLATE_MATCH.fields]]
 
-    return keypoints.select("video_id", "frame_no", "kp_id", "x", "y", "descriptor").mapInPandas(run, _TEMPLATE_MATCH)
+    return spread(keypoints.select("video_id", "frame_no", "kp_id", "x", "y", "descriptor")).mapInPandas(
+        run, _TEMPLATE_MATCH
+    )
 
 
 _FRAME_FIT = T.StructType(

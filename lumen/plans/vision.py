@@ -20,6 +20,7 @@ from lumen.operators.images import decoded
 from lumen.operators.keypoints import dense_keypoints, extract
 from lumen.operators.models import fit_forest, fit_naive_bayes, fit_tree, linear_scores, naive_bayes_head, predict_class, tree_predict
 from lumen.operators.nearest import assign_words, collect_centers
+from lumen.operators.partitioning import spread
 from lumen.plans.corpus import labelled_corpus
 from lumen.plans.descriptors import histograms_from_words
 from lumen.plans.digits import MODEL_ID as DIGIT_MODEL, _split_digits, labels_of
@@ -57,7 +58,7 @@ def classify_by_words(
     photos = _photos(spark, data_dir).persist()
     kp = extract(photos, lambda g: dense_keypoints(g)).join(photos.select("path", "label", "split"), "path")
     kp = kp.select("path", "label", "split", F.col("descriptor").cast("array<double>").alias("features")).persist()
-    train_kp = kp.where(F.col("split") == "training").select(array_to_vector("features").alias("fv"))
+    train_kp = spread(kp.where(F.col("split") == "training").select(array_to_vector("features").alias("fv")))
     distinct = train_kp.distinct().count()
     model = KMeans(featuresCol="fv", k=max(1, min(k, distinct)), maxIter=max_iter, seed=seed).fit(train_kp)
     vocab = spark.createDataFrame(
