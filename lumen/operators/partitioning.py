@@ -3,8 +3,8 @@
 A table stored as a single file with one row group is read by one task.  For
 steps that do real work per row (image decoding, descriptor scoring, k-means),
 ``spread`` redistributes such an input over the cluster's default parallelism.
-Inputs that already have at least that many partitions are returned as they
-are, so on large tables this adds nothing.
+Inputs that already have at least that many partitions, and streams, are
+returned as they are, so on large tables this adds nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
         return df
