@@ -87,21 +87,71 @@ MATCH_SCHEMA = T.StructType(
 )
 
 
-def _match_one_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.drop_duplicates(["_role", "frame_no", "kp_id"])
-    model = pdf[pdf["_role"] == 0]
-    target = pdf[pdf["_role"] == 1]
+_PANDAS_TYPES = {
+    T.StringType: "object",
+    T.IntegerType: "int32",
+    T.LongType: "int64",
+    T.DoubleType: "float64",
+    T.BooleanType: "bool",
+}
+
+
+def empty_frame(schema: T.StructType) -> pd.DataFrame:
+    """A zero-row pandas frame whose column types match ``schema``."""
+    return pd.DataFrame(
+        {f.name: pd.Series([], dtype=_PANDAS_TYPES.get(type(f.dataType), "object")) for f in schema.fields}
+    )
+
+
+def route_to_frame_buckets(keypoints: DataFrame, pairs: DataFrame, cols: Sequence[str], bucket: int) -> DataFrame:
+    """Keypoint rows keyed by ``(video_id, _bucket)`` so that every consecutive
+    pair lies inside one group.
+
+    A frame goes to its own bucket of ``bucket`` frame numbers; the first frame
+    after a bucket is also copied into that bucket.  Each keypoint is shuffled
+    about ``1 + 1/bucket`` times instead of twice (once per pair it is in).
+    """
+    kp = keypoints.select("video_id", "frame_no", *cols)
+    home = kp.withColumn("_bucket", F.floor(F.col("frame_no") / bucket))
+    crossing = pairs.where(
+        F.floor(F.col("next_frame_no") / bucket) != F.floor(F.col("frame_no") / bucket)
+    ).select("video_id", F.col("next_frame_no").alias("frame_no"), F.floor(F.col("frame_no") / bucket).alias("_bucket"))
+    extra = kp.join(crossing, ["video_id", "frame_no"])
+    return home.unionByName(extra)
+
+
+def per_consecutive_pair(pdf: pd.DataFrame, bucket: int, fn) -> list[pd.DataFrame]:
+    """Call ``fn(video_id, frame_no, next_frame_no, model_rows, target_rows)`` for
+    each consecutive pair of frames in one bucket group (copies dropped, rows
+    sorted so results do not depend on arrival order)."""
+    own = int(pdf["_bucket"].iloc[0])
+    video = pdf["video_id"].iloc[0]
+    pdf = pdf.drop_duplicates(["frame_no", "kp_id"]).sort_values(["frame_no", "kp_id"])
+    frames = sorted(int(f) for f in pdf["frame_no"].unique())
+    by_frame = {f: g for f, g in pdf.groupby("frame_no", sort=False)}
+    out = []
+    for a, b in zip(frames, frames[1:]):
+        if a // bucket != own:
+            continue
+        got = fn(video, a, b, by_frame[a], by_frame[b])
+        if got is not None and len(got):
+            out.append(got)
+    return out
+
+
+def _match_rows(video, frame, nxt, model: pd.DataFrame, target: pd.DataFrame) -> pd.DataFrame | None:
     if len(model) < 2 or target.empty:
-        return pd.DataFrame({f.name: [] for f in MATCH_SCHEMA.fields})
+        return None
     m = np.stack(model["descriptor"].to_numpy()).astype(np.float64)
     t = np.stack(target["descriptor"].to_numpy()).astype(np.float64)
     nearest, d1, d2 = two_nearest(t, m)
     ok = ratio_ok(d1, d2)
+    n = int(ok.sum())
     return pd.DataFrame(
         {
-            "video_id": target["video_id"].to_numpy()[ok],
-            "frame_no": target["_pair_frame"].to_numpy()[ok],
-            "next_frame_no": target["frame_no"].to_numpy()[ok],
+            "video_id": [video] * n,
+            "frame_no": [frame] * n,
+            "next_frame_no": [nxt] * n,
             "kp_id": target["kp_id"].to_numpy()[ok],
             "model_kp_id": model["kp_id"].to_numpy()[nearest[ok]],
             "dist2": d1[ok],
@@ -109,23 +159,23 @@ def _match_one_pair(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def match_pairs(keypoints: DataFrame, pairs: DataFrame) -> DataFrame:
+def match_pairs(keypoints: DataFrame, pairs: DataFrame, bucket: int = 16) -> DataFrame:
     """Accepted matches of every consecutive pair: each later-frame keypoint with
     its nearest earlier-frame keypoint when it passes the ratio test.
 
-    Exact copies of a keypoint are dropped inside each pair's group, so the
-    keypoint table is shuffled once (to its pairs), not once more to drop copies.
+    Keypoints are routed to buckets of consecutive frames (see
+    :func:`route_to_frame_buckets`); a group holds at most ``bucket + 1``
+    frames.  Exact copies of a keypoint are dropped inside the group.
     """
-    kp = keypoints.select("video_id", "frame_no", "kp_id", "descriptor")
-    as_model = kp.join(pairs, ["video_id", "frame_no"]).select(
-        "video_id", F.col("frame_no").alias("_pair_frame"), "frame_no", "kp_id", "descriptor", F.lit(0).alias("_role")
-    )
-    as_target = kp.join(
-        pairs.select("video_id", F.col("frame_no").alias("_pair_frame"), F.col("next_frame_no").alias("frame_no")),
-        ["video_id", "frame_no"],
-    ).select("video_id", "_pair_frame", "frame_no", "kp_id", "descriptor", F.lit(1).alias("_role"))
-    both = as_model.unionByName(as_target)
-    return both.groupBy("video_id", "_pair_frame").applyInPandas(_match_one_pair, MATCH_SCHEMA)
+    routed = route_to_frame_buckets(keypoints, pairs, ["kp_id", "descriptor"], bucket)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = per_consecutive_pair(pdf, bucket, _match_rows)
+        if not parts:
+            return empty_frame(MATCH_SCHEMA)
+        return pd.concat(parts, ignore_index=True).astype(empty_frame(MATCH_SCHEMA).dtypes.to_dict())
+
+    return routed.groupBy("video_id", "_bucket").applyInPandas(run, MATCH_SCHEMA)
 
 
 def collect_templates(templates: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:

@@ -10,9 +10,9 @@
 * ``points_in_polygon`` / ``harvest_template_descriptors``: keypoints inside
   accepted outlines take the object's class label.
 
-Each fit runs in one group (a frame pair, or a frame and an object), bounded by
-the keypoints of two images; the inside test is a column expression after an
-equi-join on the frame.
+Affine fits run inside groups of consecutive frames (at most 17 frames'
+keypoints); projective fits in one group per frame and object; the inside
+test is a column expression after an equi-join on the frame.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ from lumen.operators.geometry import condition_number, is_convex, project, ransa
 from lumen.operators.matching import (
     MAX_TEMPLATE_VALUES,
     consecutive_pairs,
+    empty_frame,
+    per_consecutive_pair,
     ratio_ok,
+    route_to_frame_buckets,
     two_nearest,
 )
 from lumen.operators.partitioning import spread
@@ -52,14 +55,7 @@ _PAIR_FIT = T.StructType(
 )
 
 
-def _fit_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-    # Sorted so that the random draws do not depend on the order rows arrive in.
-    pdf = pdf.drop_duplicates(["_role", "frame_no", "kp_id"]).sort_values(["_role", "kp_id"])
-    model = pdf[pdf["_role"] == 0]
-    target = pdf[pdf["_role"] == 1]
-    video = pdf["video_id"].iloc[0]
-    frame = int(pdf["_pair_frame"].iloc[0])
-    nxt = int(target["frame_no"].iloc[0]) if not target.empty else int(pdf["_next"].iloc[0])
+def _fit_rows(video, frame, nxt, model: pd.DataFrame, target: pd.DataFrame) -> pd.DataFrame:
     n_match, n_in, tr = 0, 0, None
     if len(model) >= 2 and not target.empty:
         m = np.stack(model["descriptor"].to_numpy()).astype(np.float64)
@@ -77,22 +73,18 @@ def _fit_pair(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def affine_fits(keypoints: DataFrame) -> DataFrame:
+def affine_fits(keypoints: DataFrame, bucket: int = 16) -> DataFrame:
     """One row per consecutive frame pair with its match and inlier counts."""
-    kp = keypoints.select("video_id", "frame_no", "kp_id", "x", "y", "descriptor")
-    pairs = consecutive_pairs(kp.select("video_id", "frame_no"))
-    as_model = kp.join(pairs, ["video_id", "frame_no"]).select(
-        "video_id", F.col("frame_no").alias("_pair_frame"), F.col("next_frame_no").alias("_next"),
-        "frame_no", "kp_id", "x", "y", "descriptor", F.lit(0).alias("_role"),
-    )
-    as_target = kp.join(
-        pairs.select("video_id", F.col("frame_no").alias("_pair_frame"), F.col("next_frame_no").alias("frame_no")),
-        ["video_id", "frame_no"],
-    ).select(
-        "video_id", "_pair_frame", F.col("frame_no").alias("_next"), "frame_no", "kp_id", "x", "y", "descriptor",
-        F.lit(1).alias("_role"),
-    )
-    return as_model.unionByName(as_target).groupBy("video_id", "_pair_frame").applyInPandas(_fit_pair, _PAIR_FIT)
+    pairs = consecutive_pairs(keypoints.select("video_id", "frame_no"))
+    routed = route_to_frame_buckets(keypoints, pairs, ["kp_id", "x", "y", "descriptor"], bucket)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = per_consecutive_pair(pdf, bucket, _fit_rows)
+        if not parts:
+            return empty_frame(_PAIR_FIT)
+        return pd.concat(parts, ignore_index=True)
+
+    return routed.groupBy("video_id", "_bucket").applyInPandas(run, _PAIR_FIT)
 
 
 def verify_affine(spark: SparkSession, data_dir: str) -> DataFrame:

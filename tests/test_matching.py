@@ -57,3 +57,16 @@ def test_first_detections_keeps_eleven(spark):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_tag_frames_match_sql(spark, sf):
     assert_same(matching.tag_frames(spark, data_dir(sf)), data_dir(sf), matching.TAG_FRAMES_SQL)
+
+
+def test_bucketed_matching_equals_small_buckets(spark):
+    from lumen.operators.matching import match_pairs
+
+    d = data_dir("sf0.01")
+    kp = spark.read.parquet(f"{d}/frame_keypoints.parquet")
+    pairs = consecutive_pairs(kp.select("video_id", "frame_no"))
+    cols = ["video_id", "frame_no", "next_frame_no", "kp_id", "model_kp_id", "dist2"]
+    a = sorted(tuple(r[c] for c in cols) for r in match_pairs(kp, pairs, bucket=1).collect())
+    b = sorted(tuple(r[c] for c in cols) for r in match_pairs(kp, pairs, bucket=5).collect())
+    c = sorted(tuple(r[c] for c in cols) for r in match_pairs(kp, pairs, bucket=1000).collect())
+    assert a == b == c and a
