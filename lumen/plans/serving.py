@@ -409,3 +409,39 @@ pf AS (
 )
 SELECT video_id, concept, count(*)::BIGINT AS n_frames, max(v) AS max_value FROM pf GROUP BY video_id, concept
 """
+
+
+def tensor_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Camera frames and decoded request images that do not fit their model's
+    input, with the reason: ``source, item, reason``.
+
+    Camera frames must hold ``width x height`` packed pixels matching the camera
+    head (256 pixels); request images must decode to one 28 x 28 gray channel.
+    """
+    from lumen.operators.columns import tensor_problem
+
+    n_px = camera_head(spark, data_dir).dim // 3
+    frames = first_frames(read_table(spark, data_dir, "camera_frames").select(
+        "device_id", "frame_seq", "captured_at", "width", "height", "pixels"))
+    side = int(round(n_px ** 0.5))
+    cam_reason = F.coalesce(
+        F.when(F.col("width") * F.col("height") != n_px, F.lit("wrong_shape")),
+        tensor_problem(F.col("pixels"), [side, side]),
+    )
+    cams = frames.select(
+        F.lit("camera").alias("source"),
+        F.concat_ws("/", "device_id", F.col("frame_seq").cast("string")).alias("item"),
+        cam_reason.alias("reason"),
+    )
+    req = earliest_per_request(read_table(spark, data_dir, "score_requests"))
+    payloads = decode_payloads(req, keep=("request_id",))
+    img = decoded(payloads, content="content", keep=("request_id",))
+    req_reason = (
+        F.when(F.col("content").isNull(), F.lit("unusable_payload"))
+        .when(~F.col("is_valid"), F.lit("undecodable"))
+        .when((F.col("n_channels") != 1) | (F.col("height") != SIDE) | (F.col("width") != SIDE), F.lit("wrong_shape"))
+    )
+    reqs = img.join(payloads.select("request_id", "content"), "request_id").select(
+        F.lit("request").alias("source"), F.col("request_id").alias("item"), req_reason.alias("reason")
+    )
+    return cams.unionByName(reqs).where(F.col("reason").isNotNull())

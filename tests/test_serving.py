@@ -109,3 +109,14 @@ def test_label_list_written_in_id_order(spark, scratch):
         names = fh.read().split("\n")[:-1]
     want = [r.label for r in spark.read.parquet(f"{d}/label_lists.parquet").where("list_id = 'wide'").orderBy("line_no").collect()]
     assert names == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_tensor_problems_agree_with_scoring(spark, sf):
+    d = data_dir(sf)
+    problems = serving.tensor_problems(spark, d).collect()
+    rejected = {r.request_id for r in serving.score_requests_batch(spark, d).collect() if r.status == "rejected"}
+    assert {p.item for p in problems if p.source == "request"} == rejected
+    scored = {f"{r.device_id}/{r.frame_seq}" for r in serving.classify_camera_frames(spark, d).collect()}
+    frames = {f"{r.device_id}/{r.frame_seq}" for r in spark.read.parquet(f"{d}/camera_frames.parquet").collect()}
+    assert {p.item for p in problems if p.source == "camera"} == frames - scored
