@@ -124,3 +124,13 @@ def test_vocabulary_rejects_bad_lines(spark):
     gap = spark.createDataFrame([Row(file_name="v.txt", line_no=i, line=good) for i in (0, 2)])
     with pytest.raises(ValueError):
         read_vocabulary(gap, "v.txt")
+
+
+@pytest.mark.parametrize("fn", [dp.fit_decision_tree, dp.fit_random_forest], ids=["tree", "forest"])
+def test_vote_classifiers_beat_bound(spark, fn):
+    rows = fn(spark, data_dir("sf0.1")).collect()
+    assert rows
+    train_labels = {r.label_id for r in dp.parse_labeled_descriptors(spark, data_dir("sf0.1")).where("split = 'train'").collect()}
+    assert {r.prediction for r in rows} <= train_labels
+    acc = sum(r.prediction == r.label_id for r in rows) / len(rows)
+    assert acc >= 0.4, acc
