@@ -94,6 +94,14 @@ def test_balanced_sample_bounds(spark):
     for v in labels.values():
         assert abs(v - n / c) <= 4 * math.sqrt(n / c)
     pool = corpus.stable_split(spark, d).where("split = 'training'")
+    sizes = {}
+    for r in pool.collect():
+        sizes[r.label] = sizes.get(r.label, 0) + 1
+    per_file = {}
+    for r in rows:
+        per_file[(r.label, r.path)] = per_file.get((r.label, r.path), 0) + 1
+    for (label, _), k in per_file.items():
+        assert k <= 6 + 4 * (n / c) / sizes[label]
     everything = corpus.sample_balanced(pool, -1, 5).collect()
     assert sorted(r.draw_no for r in everything) == list(range(pool.count()))
     assert [r.path for r in sorted(everything, key=lambda r: r.draw_no)] == sorted(r.path for r in pool.collect())
