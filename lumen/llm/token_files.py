@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,15 @@ from lumen.session import fresh_dir, read_table, ship_package
 
 END = 2
 PAGE_IDS = 1 << 19
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 300_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = True
 
+#: Byte-level tokenizers write printable Latin-1 bytes as they are, and the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SHOWN = {b: b for b in _PRINTABLE} | {b: 0x100 + k for k, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
+
 PAGES = "shard int, page int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, ids binary"
 PAGES_ARROW = pa.schema([("shard", pa.int32()), ("page", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("ids", pa.binary())])
 
@@ -38,6 +43,7 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, int] = {}
         self._empty()
 
@@ -48,12 +54,19 @@ class Encoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_units(self, units: list[str]) -> list[list[int]]:
+        """Small-letter words are single pieces for the tokenizer's model; the rest takes the usual way."""
+        plain = [u.isalpha() and u.islower() and (u.isascii() or is_normalized("NFC", u)) for u in units]
+        rest = iter(self._encode([u for u, p in zip(units, plain, strict=True) if not p]))
+        shown = lambda u: u if u.isascii() else u.encode().decode("latin-1").translate(_SHOWN)
+        return [[t.id for t in self.model.tokenize(shown(u))] if p else next(rest) for u, p in zip(units, plain, strict=True)]
+
     def _numbers(self, units: list[bytes]) -> np.ndarray:
         """Where each unit's ids are kept; new units are encoded first."""
         if len(self.known) + len(units) > CACHED_UNITS:
             self._empty()
         if new := [u for u in dict.fromkeys(units) if u not in self.known]:
-            found = self._encode([u.decode() for u in new])
+            found = self._encode_units([u.decode() for u in new])
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             sizes = np.cumsum([len(x) for x in found])
             self.first = np.concatenate((self.first, self.first[-1] + sizes))
@@ -130,8 +143,8 @@ def write_token_pages(docs: DataFrame, path: str, tokenizer: str) -> None:
     rows.mapInArrow(encode, PAGES).write.parquet(path)
 
 
-def read_token_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The documents in ``path``: ``doc_id``, ``start`` (ids before it in the whole set) and ``ids``."""
+def _placed_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The pages in ``path`` with ``start``, the ids before each in the whole set."""
     ship_package(spark)
     pages = spark.read.parquet(path)
     before = lambda over: F.coalesce(F.sum("n_ids").over(over.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -139,31 +152,39 @@ def read_token_pages(spark: SparkSession, path: str) -> DataFrame:
     shards = sizes.groupBy("shard").agg(F.sum("n_ids").alias("n_ids")).select("shard", before(Window.orderBy("shard")).alias("_shard_start"))
     starts = sizes.withColumn("_page_start", before(Window.partitionBy("shard").orderBy("page"))).join(shards, "shard")
     placed = pages.join(starts.select("shard", "page", (F.col("_shard_start") + F.col("_page_start")).alias("start")), ["shard", "page"])
+    return placed.select("doc_ids", "lengths", "ids", "start")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                names, lengths, page, start = (batch.column(c)[row] for c in ("doc_ids", "lengths", "ids", "start"))
-                ids, ends = rans.decode(page.as_py()), np.cumsum(lengths.values.to_numpy())
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(ids.astype(np.int64)))
-                yield pa.record_batch([names.values, pa.array(start.as_py() + ends - lengths.values.to_numpy()), lists], ["doc_id", "start", "ids"])
 
-    return placed.select("doc_ids", "lengths", "ids", "start").mapInArrow(decode, "doc_id bigint, start bigint, ids array<bigint>")
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each page the document ids, where each document begins in the set and ends in the page, and the token ids."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            names, lengths, page, start = (batch.column(c)[row] for c in range(4))
+            ends = np.cumsum(lengths.values.to_numpy())
+            yield names.values, start.as_py() + ends - lengths.values.to_numpy(), ends, rans.decode(page.as_py())
 
 
-def documents_in_pages(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each document in ``path``, with its place, length and checksum, taken from the decoded ids."""
-    ship_package(spark)
+def read_token_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The documents in ``path``: ``doc_id``, ``start`` (ids before it in the whole set) and ``ids``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, start, ends, ids in _decoded(batches):
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.record_batch([names, pa.array(start), lists], ["doc_id", "start", "ids"])
 
-    def check(lists: pa.Array) -> pa.Array:
-        values, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
-        return pa.array([zlib.crc32(values[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
+    return _placed_pages(spark, path).mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+
+
+def documents_in_pages(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each document in ``path``: its place, and length and CRC-32 of the ids that were read back."""
 
-    def answer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(check, batches)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, start, ends, ids in _decoded(batches):
+            own = np.split(ids.astype("<u4"), ends[:-1])
+            columns = [names, pa.array(start), pa.array([len(x) for x in own], pa.int64()), pa.array([zlib.crc32(x.tobytes()) for x in own], pa.int64())]
+            yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    rows = read_token_pages(spark, path)
-    return rows.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), F.arrow_udf(answer, "bigint")("ids").alias("ids_crc32"))
+    return _placed_pages(spark, path).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def tokenizer_text(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
