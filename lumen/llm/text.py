@@ -11,7 +11,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumen.session import ship_package
@@ -111,10 +111,19 @@ class Words:
     @cached_property
     def keys(self) -> np.ndarray:
         """One 64-bit key for each word; equal words have equal keys in every text."""
+        return self.span_keys(self.start, self.end)
+
+    def span_keys(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """64-bit keys of the bytes between ``start`` and ``end``."""
+        sums = self._byte_sums
+        return mix((sums[end] - sums[start]) * _power_table(_INVERSE, len(sums))[start])
+
+    @cached_property
+    def _byte_sums(self) -> np.ndarray:
         size = len(self.data)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(_CODES[self.data] * _power_table(_BASE, size)[:size], out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * _power_table(_INVERSE, size)[self.start])
+        return sums
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Keys of all runs of ``length`` words in one text, and the word that each begins with."""
@@ -153,3 +162,14 @@ def answer_texts(spark: SparkSession, model, text: Column, returns: str, size: i
             yield pa.concat_arrays([shared.value.answer(piece) for _, piece in pieces(texts, size)] or [shared.value.answer(texts)])
 
     return F.arrow_udf(answer, returns)(text)
+
+
+def bucket(key: Column) -> Column:
+    """CRC-32 of a key as text, which deals rows to folds; a null key counts as an empty text."""
+    return F.crc32(F.coalesce(key.cast("string"), F.lit("")))
+
+
+def bounded_sample(rows: DataFrame, limit: int, *keys: str, seed: int = 5) -> DataFrame:
+    """About ``limit`` of the rows, or all if there are fewer, chosen by a hash of ``keys``."""
+    share = min(1.0, limit / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
