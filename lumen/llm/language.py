@@ -123,14 +123,15 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
     spark = labelled.sparkSession
     ship_package(spark)
     rows = labelled.where("text is not null and lang is not null").select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(5 * TASKS)).cast("int")
-    sample = bounded_sample(rows, sample_rows, "doc_id", "text").withColumn("draw", draw).repartition(TASKS, "draw").sortWithinPartitions("draw", "doc_id", "text").persist()
+    draw = lambda seed, many: F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(many)).cast("int")
+    sample = bounded_sample(rows, sample_rows, "doc_id", "text").withColumns({"task": draw(9, TASKS), "fifth": draw(10, 5)})
+    sample = sample.repartition(TASKS, "task").sortWithinPartitions("task", "doc_id", "text").persist()
     try:
         langs = sorted(r.lang for r in sample.select("lang").distinct().collect())
         if not langs:
             return LanguageModel([], np.zeros((0, 1 << BITS)), np.zeros(0))
         number = {lang: k for k, lang in enumerate(langs)}
-        training = sample.where(F.col("draw") >= TASKS)
+        training = sample.where("fifth > 0")
 
         def run(frame: DataFrame, function) -> list[np.ndarray]:
             """What ``function`` gives for each task's grams and languages, added up within the task."""
@@ -141,9 +142,9 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
                     for low, texts in pieces(batch.column("text")):
                         found = function(Grams(texts), [number[x] for x in batch.column("lang").slice(low, len(texts)).to_pylist()], found)
                 if found is not None:
-                    yield pa.record_batch([pa.array([np.ascontiguousarray(found).tobytes()], pa.binary())], ["found"])
+                    yield pa.record_batch([pa.array([found.astype(np.float32).tobytes()], pa.binary())], ["found"])
 
-            return [np.frombuffer(r.found) for r in frame.select("text", "lang").mapInArrow(task, "found binary").collect()]
+            return [np.frombuffer(r.found, np.float32) for r in frame.select("text", "lang").mapInArrow(task, "found binary").collect()]
 
         def seen(grams: Grams, _, found) -> np.ndarray:
             found = np.zeros((1 << BITS) + 1) if found is None else found
@@ -166,7 +167,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
         learn.leader = leader
         for _ in range(ROUNDS):
             if states := run(training, learn):
-                leader.z, leader.n = np.mean(states, 0).reshape(2, *leader.z.shape).copy()
+                leader.z, leader.n = np.mean(states, 0, np.float64).reshape(2, *leader.z.shape)
         weights = leader.weights()
         model = LanguageModel(langs, weights[:, :-1] * leader.idf * SCALE, weights[:, -1])
 
@@ -174,7 +175,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
             new = np.column_stack((model.logits(grams), known))
             return new if found is None else np.concatenate((found, new))
 
-        if judged := run(sample.where(F.col("draw") < TASKS), judge):
+        if judged := run(sample.where("fifth = 0"), judge):
             table = np.concatenate(judged).reshape(-1, len(langs) + 1)
             logits, own = table[:, :-1], table[:, -1].astype(int)
             loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(own)), own] + 1e-12).mean()

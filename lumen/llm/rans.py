@@ -35,17 +35,20 @@ def frequencies(counts: np.ndarray) -> np.ndarray:
 
 
 def encode(ids: np.ndarray) -> bytes:
-    """One page with all ``ids`` (unsigned 32-bit)."""
+    """One page with all ``ids`` (unsigned 32-bit). Memory follows the largest id, as token ids are small."""
     ids = np.asarray(ids, np.uint32)
     blocks = -(-len(ids) // BLOCK)
     head = lambda symbols: np.array([MAGIC, len(ids), symbols, blocks], "<u4").tobytes()
     if not len(ids):
         return head(0)
-    symbols, index, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    freq = frequencies(counts)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    freq = frequencies(counts[symbols])
+    number = np.zeros(len(counts), np.int32)
+    number[symbols] = np.arange(len(symbols))
     begin = np.cumsum(freq) - freq
-    full = np.full(blocks * BLOCK, np.argmax(freq), np.int64)
-    full[: len(ids)] = index
+    full = np.full(blocks * BLOCK, np.argmax(freq), np.int32)
+    full[: len(ids)] = number[ids]
     steps = full.reshape(blocks, BLOCK // LANES, LANES).transpose(1, 0, 2).reshape(BLOCK // LANES, -1)
     freq64, begin64 = freq.astype(np.uint64), begin.astype(np.uint64)
     state = np.full(steps.shape[1], _LOW)

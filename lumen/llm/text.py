@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumen.session import ship_package
+from lumen.session import fresh_dir, ship_package
 
 PIECE_BYTES = 2 << 20
 
@@ -173,3 +173,10 @@ def bounded_sample(rows: DataFrame, limit: int, *keys: str, seed: int = 5) -> Da
     """About ``limit`` of the rows, or all if there are fewer, chosen by a hash of ``keys``."""
     share = min(1.0, limit / max(1, rows.count()))
     return rows.where(F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def saved(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written to a new table in the shared folder and read from there, which ends their lineage."""
+    path = fresh_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

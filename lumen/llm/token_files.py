@@ -20,7 +20,8 @@ from lumen.session import fresh_dir, read_table, ship_package
 
 END = 2
 PAGE_IDS = 1 << 19
-CACHED_UNITS = 300_000
+CACHED_UNITS = 800_000
+PIECE_BYTES = 6 << 20
 
 _LETTER = np.zeros(256, bool)
 _LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = True
@@ -125,7 +126,7 @@ def write_token_pages(docs: DataFrame, path: str, tokenizer: str) -> None:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, page = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for low, texts in pieces(batch.column("text")):
+            for low, texts in pieces(batch.column("text"), PIECE_BYTES):
                 ids, lengths = encoder.encode(texts)
                 ends = np.cumsum(lengths)
                 at = 0
