@@ -20,6 +20,7 @@ BASE = 1.1
 RATE = 20.0
 DOUBT = 12.5
 FIRST_HUBS = 16
+GUIDED_TURNS = 3
 
 _random = np.random.default_rng(7)
 _FLIP = _random.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -153,9 +154,11 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Equal sets become one at once, however many documents have them. The others meet in buckets of equal register
     values; two sets at the limit miss each other in all buckets about once in two million times. In a bucket all
-    are compared with one hub. Where some stay outside the hub's component, they become hubs themselves, more in
-    each round, until none is left that could add a link. So large groups need one comparison for each member, and
-    no link between components is missed.
+    are compared with one hub. Where some stay outside the hub's component, the bucket's members are compared with
+    another one, drawn by hash, in each of the next rounds: as a set is in many buckets, it meets many others, which
+    joins nearly every group. Sets that are still outside then become hubs themselves, more in each round, until
+    none is left that could add a link. So large groups need few comparisons for each member, and no link between
+    components is missed.
     """
     sketches = saved(sketch_documents(docs), "sketches")
     sets = saved(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n_shingles"), F.min("registers").alias("registers")), "sets")
@@ -166,20 +169,28 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     shingles = saved(_shingle_table(docs, sets.join(members.select("set_key").distinct(), "set_key").select("row_key", "set_key")), "shingles")
 
     pairs = members.where("set_key <> hub").select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
-    links, hubs, done = None, FIRST_HUBS, members.select("bucket", F.col("hub").alias("set_key")).distinct()
+    links, hubs, turn, done = None, FIRST_HUBS, 0, members.select("bucket", F.col("hub").alias("set_key")).distinct()
     while True:
         found = saved(_linked(pairs, sets, shingles, percent), "similar")
         links = found if links is None else links.union(found)
         roots = connected_components(links)
         named = members.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
         main = named.where("set_key = hub").select("bucket", F.col("root").alias("main"))
-        open_ = named.join(main, "bucket").where("root <> main").join(done, ["bucket", "set_key"], "left_anti")
-        chosen = saved(open_.withColumn("n", F.row_number().over(Window.partitionBy("bucket").orderBy("set_key"))).where(F.col("n") <= hubs).select("bucket", "set_key", "root"), "hubs")
+        outside = named.join(main, "bucket").where("root <> main").join(done, ["bucket", "set_key"], "left_anti")
+        turn += 1
+        if turn <= GUIDED_TURNS:
+            lucky = F.min_by(F.struct("set_key", "root"), F.xxhash64("set_key", "bucket", F.lit(turn))).alias("h")
+            chosen = named.join(outside.select("bucket").distinct(), "bucket", "left_semi").groupBy("bucket").agg(lucky).select("bucket", "h.*")
+        else:
+            place = F.row_number().over(Window.partitionBy("bucket").orderBy("set_key"))
+            chosen = outside.withColumn("n", place).where(F.col("n") <= hubs).select("bucket", "set_key", "root")
+            hubs *= 4
+        chosen = saved(chosen, "hubs")
         if chosen.isEmpty():
             break
         others = named.select("bucket", F.col("set_key").alias("a"), F.col("root").alias("_root"))
         pairs = chosen.withColumnRenamed("set_key", "b").join(others, "bucket").where("root <> _root").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        done, hubs = done.union(chosen.select("bucket", "set_key")), hubs * 4
+        done = done.union(chosen.select("bucket", "set_key"))
 
     least = sketches.where("set_key is not null").select("set_key", "doc_id").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
     grouped = least.withColumn("root", F.coalesce("root", "set_key"))
