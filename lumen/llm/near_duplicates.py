@@ -169,11 +169,13 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     shingles = saved(_shingle_table(docs, sets.join(members.select("set_key").distinct(), "set_key").select("row_key", "set_key")), "shingles")
 
     pairs = members.where("set_key <> hub").select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
-    links, hubs, turn, done = None, FIRST_HUBS, 0, members.select("bucket", F.col("hub").alias("set_key")).distinct()
+    roots, hubs, turn, done = None, FIRST_HUBS, 0, members.select("bucket", F.col("hub").alias("set_key")).distinct()
     while True:
         found = saved(_linked(pairs, sets, shingles, percent), "similar")
-        links = found if links is None else links.union(found)
-        roots = connected_components(links)
+        if roots is None:
+            roots = connected_components(found)
+        elif not found.isEmpty():
+            roots = connected_components(roots.toDF("a", "b").union(found))
         named = members.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
         main = named.where("set_key = hub").select("bucket", F.col("root").alias("main"))
         outside = named.join(main, "bucket").where("root <> main").join(done, ["bucket", "set_key"], "left_anti")
