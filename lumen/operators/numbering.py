@@ -1,20 +1,22 @@
 """Row numbering that stays balanced when one group holds much of the data.
 
 ``Window.partitionBy(group).orderBy(key)`` sends a whole group to one task.
-Here the rows are range-partitioned on ``(group, order)`` instead, so Spark
-samples split points and a large group is spread over many partitions.  Each
-row is numbered inside its (partition, group) slice, and the slice's offset
-(rows of the same group in earlier partitions) is added from a small table of
-slice counts.
+Here rows are cut into slices at split points that are drawn once, from a hash
+sample of the keys, and then stay fixed.  Each row is numbered inside its
+slice, and the slice's offset (rows of the same group in earlier slices) is
+added from a small table of slice counts.  As both read the same fixed points,
+the numbers are exact however often Spark computes either side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SAMPLED_PER_SLICE = 20
+
 
 def number_rows(
     df: DataFrame,
@@ -32,7 +34,8 @@ def number_rows(
     group = list(group)
     order = list(order)
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *group, *order).withColumn("_pid", F.spark_partition_id())
+    key = F.struct(*group, *order)
+    ranged = df.withColumn("_pid", _slice_of(df.select(key.alias("k")), key, n_parts))
     slice_w = Window.partitionBy("_pid", *group).orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(slice_w) - 1)
 
@@ -48,3 +51,15 @@ def number_rows(
     if size_col:
         res = res.withColumn(size_col, F.col("_size").cast("bigint"))
     return res.drop("_pid", "_local", "_off", "_size")
+
+
+def _slice_of(keys: DataFrame, key: Column, slices: int) -> Column:
+    """The slice of ``key``: how many split points are not above it."""
+    sample = keys.orderBy(F.xxhash64("k"), "k").limit(SAMPLED_PER_SLICE * slices)
+    place = F.row_number().over(Window.orderBy("k")) % SAMPLED_PER_SLICE
+    points = [r.k for r in sample.withColumn("_n", place).where("_n = 0").orderBy("k").collect()]
+    if not points:
+        return F.lit(0)
+    kind = keys.schema["k"].dataType
+    literal = F.array(*(F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(p, kind, strict=True))) for p in points))
+    return F.size(F.filter(literal, lambda p: p <= key))

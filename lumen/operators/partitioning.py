@@ -1,21 +1,14 @@
-"""Spreading narrow inputs before CPU-heavy steps.
-
-A table stored as a single file with one row group is read by one task.  For
-steps that do real work per row (image decoding, descriptor scoring, k-means),
-``spread`` redistributes such an input over the cluster's default parallelism.
-Inputs that already have at least that many partitions, and streams, are
-returned as they are, so on large tables this adds nothing.
-"""
+"""Spreading narrow inputs before CPU-heavy steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` over ``partitions`` tasks, or as it is stored if none are given.
+
+    A table in one file with one row group is read by one task; a caller who
+    knows that can ask for more before steps that do much work per row.
+    """
+    return df.repartition(partitions) if partitions else df

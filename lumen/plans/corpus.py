@@ -27,10 +27,12 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "image_files")
 
 
-def list_corpus(files: DataFrame, root: str = PHOTO_ROOT, extensions: Sequence[str] = PHOTO_EXTENSIONS) -> DataFrame:
+def list_corpus(
+    files: DataFrame, root: str = PHOTO_ROOT, extensions: Sequence[str] = PHOTO_EXTENSIONS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Files exactly one folder below ``root`` whose extension (text after the
     last '.') is one of ``extensions``, case-sensitive.  The folder names the
-    class.  Content is not inspected."""
+    class.  Content is not inspected; ``keep`` names further columns to carry along."""
     prefix = root.rstrip("/") + "/"
     rel = F.expr(f"substring(path, {len(prefix) + 1})")
     parts = F.split(rel, "/", -1)
@@ -38,13 +40,14 @@ def list_corpus(files: DataFrame, root: str = PHOTO_ROOT, extensions: Sequence[s
     ext = F.substring_index(file_name, ".", -1)
     return (
         files.where(F.col("path").startswith(prefix))
-        .select("path", "length", parts.alias("_p"))
+        .select("path", "length", *keep, parts.alias("_p"))
         .where((F.size("_p") == 2) & (F.element_at("_p", 1) != "") & (F.element_at("_p", 2) != ""))
         .select(
             "path",
             F.element_at("_p", 1).alias("class_dir"),
             F.element_at("_p", 2).alias("file_name"),
             "length",
+            *keep,
         )
         .where(F.instr("file_name", ".") > 0)
         .where(F.substring_index("file_name", ".", -1).isin(*extensions))
@@ -56,8 +59,10 @@ def class_label(class_dir) -> "F.Column":
     return F.regexp_replace(F.lower(class_dir), "[^a-z0-9]+", " ")
 
 
-def labelled_corpus(files: DataFrame, root: str = PHOTO_ROOT, extensions=PHOTO_EXTENSIONS) -> DataFrame:
-    return list_corpus(files, root, extensions).withColumn("label", class_label(F.col("class_dir")))
+def labelled_corpus(
+    files: DataFrame, root: str = PHOTO_ROOT, extensions=PHOTO_EXTENSIONS, keep: Sequence[str] = ()
+) -> DataFrame:
+    return list_corpus(files, root, extensions, keep).withColumn("label", class_label(F.col("class_dir")))
 
 
 def list_image_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,7 +237,7 @@ def fit_decision_tree(spark: SparkSession, data_dir: str, model_dir: str | None
     train = d.where(F.col("split") == "train")
     model = fit_tree(train, impurity="gini", max_depth=5, max_bins=32)
     if model_dir:
-        model.write().overwrite().save(model_dir)
+        model.save(model_dir)
     preds = tree_predict(model, d.where(F.col("split") == "test"), keep=["file_name", "label_id"])
     classes = _train_classes(train)
     return _voted(preds, classes).select("file_name", "label_id", "prediction")
@@ -305,7 +305,7 @@ def tune_random_forest(
     if model_dir and best is not None:
         _, trees, subset, impurity, depth, _ = best
         fit_forest(train, num_trees=trees, subset=subset, impurity=impurity, max_depth=depth,
-                   max_bins=100, seed=best[0]).write().overwrite().save(model_dir)
+                   max_bins=100, seed=best[0]).save(model_dir)
     h.unpersist()
     return spark.createDataFrame(
         rows,
@@ -318,12 +318,10 @@ def fit_vocabulary(
 ) -> DataFrame:
     """K-means vocabulary over all pooled descriptors: ``word, center``.
 
-    ``k`` is capped at the number of distinct descriptors, as k-means cannot
-    place more centres than there are distinct points.
+    With fewer distinct descriptors than ``k``, k-means returns fewer centres.
     """
     pool = spread(pool_descriptors(spark, data_dir).select(array_to_vector("features").alias("fv"))).persist()
-    distinct = pool.distinct().count()
-    km = KMeans(featuresCol="fv", k=max(1, min(k, distinct)), maxIter=max_iter, seed=seed)
+    km = KMeans(featuresCol="fv", k=k, maxIter=max_iter, seed=seed)
     model = km.fit(pool)
     pool.unpersist()
     centers = model.clusterCenters()
@@ -335,9 +333,9 @@ def fit_vocabulary(
 def run_classify_by_vote(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """The whole vote job with naive Bayes: predictions, accuracy, confusion matrix."""
     voted = vote_classify_naive_bayes(spark, data_dir)
-    voted.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    voted.write.parquet(f"{out_dir}/predictions")
     acc = accuracy(spark.read.parquet(f"{out_dir}/predictions")).first().asDict()
-    vote_confusion_matrix(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/confusion")
+    vote_confusion_matrix(spark, data_dir).write.parquet(f"{out_dir}/confusion")
     return acc
 
 

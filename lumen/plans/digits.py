@@ -7,7 +7,6 @@ usable image decodes to one gray channel of 28 x 28; its input vector is the
 
 from __future__ import annotations
 
-import os
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -19,7 +18,7 @@ from lumen.operators.images import decoded, image_cols, scaled_gray
 from lumen.operators.models import LinearHead, collect_head, linear_scores
 from lumen.operators.training import train_softmax
 from lumen.plans.corpus import digit_label
-from lumen.session import ensure_local_dir, local_path, read_table
+from lumen.session import read_table
 
 MODEL_ID = "digits-sm"
 SIDE = 28
@@ -147,23 +146,19 @@ def run_train_digit_softmax(spark: SparkSession, data_dir: str, out_dir: str) ->
         .agg(F.avg((F.col("_p") == F.col("label_id")).cast("double")).alias("acc"))
         .collect()
     }
-    model.write().overwrite().save(f"{out_dir}/model")
+    model.save(f"{out_dir}/model")
     history = model.summary.objectiveHistory
     spark.createDataFrame(
         [("train", i, "cross_entropy", float(v)) for i, v in enumerate(history)],
         "split string, step int, metric string, value double",
-    ).write.mode("overwrite").parquet(f"{out_dir}/log")
+    ).write.parquet(f"{out_dir}/log")
     write_label_list(labels_of(spark, data_dir, MODEL_ID), f"{out_dir}/labels.txt")
     return {"validation": acc.get("validation"), "testing": acc.get("testing")}
 
 
 def write_label_list(labels: DataFrame, path: str) -> None:
-    """One label per line in id order (a label list is small: one row per class)."""
-    rows = labels.orderBy("class_id").collect()
-    ensure_local_dir(os.path.dirname(local_path(path)))
-    with open(local_path(path), "w", encoding="utf-8") as fh:
-        for r in rows:
-            fh.write(f"{r['label']}\n")
+    """One label per line in id order, as the single text file of folder ``path`` on any storage Spark can write to."""
+    labels.orderBy("class_id").select("label").coalesce(1).write.text(path)
 
 
 def _xy(df: DataFrame) -> DataFrame:
@@ -226,11 +221,11 @@ def run_train_digit_cnn(
     training = rows.where(F.col("split") == "training").select("path", "x", F.col("label_id").alias("y")).persist()
     params, log = train(training, steps=steps, batch_size=batch_size, seed=seed)
     training.unpersist()
-    spark.createDataFrame(log, "step int, cross_entropy double").write.mode("overwrite").parquet(f"{out_dir}/log")
+    spark.createDataFrame(log, "step int, cross_entropy double").write.parquet(f"{out_dir}/log")
     spark.createDataFrame(
         [(k, list(v.shape), v.reshape(-1).astype(float).tolist()) for k, v in params.items()],
         "name string, shape array<int>, values array<double>",
-    ).write.mode("overwrite").parquet(f"{out_dir}/weights")
+    ).write.parquet(f"{out_dir}/weights")
     pred = predictions(rows.where(F.col("split").isin("testing", "validation")), params, keep=["path", "label_id", "split"])
     acc = {
         r["split"]: r["acc"]

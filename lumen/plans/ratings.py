@@ -59,7 +59,7 @@ def run_rating_counts_job(
     counts = user_rating_counts(spark, data_dir)
     write_key_value_records(counts, "user_id", "n", out_dir)
     if quarantine_dir:
-        rejected_rating_lines(spark, data_dir).write.mode("overwrite").parquet(quarantine_dir)
+        rejected_rating_lines(spark, data_dir).write.parquet(quarantine_dir)
     return counts
 
 

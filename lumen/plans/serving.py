@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from lumen.functions.vectors import top_k
 from lumen.operators.images import decoded, image_cols, scaled_gray
 from lumen.operators.models import LinearHead, collect_head, linear_scores
 from lumen.plans.digits import SIDE, labels_of, softmax
-from lumen.session import ensure_local_dir, local_path, read_table
+from lumen.session import read_table
 
 DIGIT_MODEL = "digits-sm"
 CAMERA_MODEL = "cam-sm"
@@ -228,18 +227,9 @@ def read_label_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_label_list(spark: SparkSession, data_dir: str, list_id: str, path: str) -> None:
-    """Write one list back as one file, one name per line in id order."""
-    rows = (
-        read_table(spark, data_dir, "label_lists")
-        .where(F.col("list_id") == list_id)
-        .orderBy("line_no")
-        .select("label")
-        .collect()
-    )
-    ensure_local_dir(os.path.dirname(local_path(path)))
-    with open(local_path(path), "w", encoding="utf-8") as fh:
-        for r in rows:
-            fh.write(f"{r['label']}\n")
+    """Write one list back as one file in folder ``path``, one name per line in id order."""
+    names = read_table(spark, data_dir, "label_lists").where(F.col("list_id") == list_id)
+    names.orderBy("line_no").select("label").coalesce(1).write.text(path)
 
 
 # ---------------------------------------------------------------- tagging replies
@@ -290,11 +280,13 @@ def concept_label_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chosen_replies(concepts: DataFrame) -> DataFrame:
     """Concept rows of the reply chosen for each frame: the latest usable one,
-    the smallest body on a tie."""
+    the smallest body on a tie.  A reply that was stored twice counts once."""
     replies = concepts.select("video_id", "frame_no", "requested_at", "body").distinct()
     w = Window.partitionBy("video_id", "frame_no").orderBy(F.col("requested_at").desc(), F.col("body").asc())
     best = replies.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    return concepts.join(best, ["video_id", "frame_no", "requested_at", "body"], "left_semi")
+    return concepts.join(best, ["video_id", "frame_no", "requested_at", "body"], "left_semi").dropDuplicates(
+        ["video_id", "frame_no", "pos"]
+    )
 
 
 def top_concepts(chosen: DataFrame, k: int = 3) -> DataFrame:

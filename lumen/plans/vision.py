@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
@@ -29,8 +30,7 @@ from lumen.session import fresh_dir, read_table
 
 def _photos(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "image_files")
-    listed = labelled_corpus(files).select("path", "label")
-    img = decoded(listed.join(files.select("path", "content"), "path"), keep=("path", "label"))
+    img = decoded(labelled_corpus(files, keep=("content",)), keep=("path", "label"))
     return img.where("is_valid").withColumn("split", stable_split_of(F.col("path"), 10.0, 10.0))
 
 
@@ -59,8 +59,7 @@ def classify_by_words(
     kp = extract(photos, lambda g: dense_keypoints(g)).join(photos.select("path", "label", "split"), "path")
     kp = kp.select("path", "label", "split", F.col("descriptor").cast("array<double>").alias("features")).persist()
     train_kp = spread(kp.where(F.col("split") == "training").select(array_to_vector("features").alias("fv")))
-    distinct = train_kp.distinct().count()
-    model = KMeans(featuresCol="fv", k=max(1, min(k, distinct)), maxIter=max_iter, seed=seed).fit(train_kp)
+    model = KMeans(featuresCol="fv", k=k, maxIter=max_iter, seed=seed).fit(train_kp)
     vocab = spark.createDataFrame(
         [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())], "word int, center array<double>"
     )
@@ -113,11 +112,9 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str, version: str = "1"
 
 def save_model(spark: SparkSession, model, labels: DataFrame, root: str, version: str) -> None:
     """Save a ``pyspark.ml`` model with its label list (id order) and version."""
-    model.write().overwrite().save(f"{root}/model")
-    labels.select("class_id", "label").write.mode("overwrite").parquet(f"{root}/labels")
-    spark.createDataFrame([(version, type(model).__name__)], "version string, kind string").write.mode(
-        "overwrite"
-    ).json(f"{root}/meta")
+    model.save(f"{root}/model")
+    labels.select("class_id", "label").write.parquet(f"{root}/labels")
+    spark.createDataFrame([(version, type(model).__name__)], "version string, kind string").write.json(f"{root}/meta")
 
 
 def load_model(spark: SparkSession, root: str):
@@ -142,21 +139,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(spark: SparkSession, path: str, name: str, params: dict, build) -> tuple[DataFrame, bool]:
-    """Reuse the table at ``path`` when it finished (``_SUCCESS``) and was built
-    from the same stage name and parameters; otherwise rebuild and save it.
+    """Reuse the table under ``path`` that was built from the same stage name and
+    parameters; otherwise build and save it.
 
-    Returns the table and whether it was reused.  The fingerprint lives in a
-    hidden sub-folder, written after the table, so a half-written table is
-    never mistaken for a finished one.
+    Returns the table and whether it was reused.  Each build gets a folder of
+    its own.  A note with the stage's fingerprint, written after the table,
+    names that folder, so a half-written table is never mistaken for a
+    finished one and nothing is overwritten.
     """
-    want = fingerprint(name, params)
-    if _exists(spark, f"{path}/_SUCCESS") and _exists(spark, f"{path}/_stage"):
-        got = spark.read.json(f"{path}/_stage").first()
-        if got is not None and got["fingerprint"] == want:
-            return spark.read.parquet(path), True
-    build().write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(want,)], "fingerprint string").write.mode("overwrite").json(f"{path}/_stage")
-    return spark.read.parquet(path), False
+    note = f"{path}/_stage-{fingerprint(name, params)}"
+    if _exists(spark, f"{note}/_SUCCESS"):
+        return spark.read.parquet(spark.read.json(note).first()["folder"]), True
+    folder = f"{path}/{uuid.uuid4().hex[:12]}"
+    build().write.parquet(folder)
+    spark.createDataFrame([(folder,)], "folder string").write.json(note)
+    return spark.read.parquet(folder), False
 
 
 def reuse_stage_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

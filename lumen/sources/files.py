@@ -19,9 +19,10 @@ from lumen.sources.descriptors import parse_vector_text, with_parsed_descriptor
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
-    """Records with named, typed columns; lines that do not fit the schema are
-    dropped (``mode=DROPMALFORMED``)."""
-    return spark.read.schema(schema).option("sep", sep).option("mode", "DROPMALFORMED").csv(path)
+    """Records with named, typed columns.  A line that does not fit the schema
+    stands whole in ``_corrupt_record``, which is null for the others."""
+    full = T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType())])
+    return spark.read.schema(full).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
 
 
 def read_vectors(spark: SparkSession, path: str, dim: int, sep: str = " ") -> DataFrame:

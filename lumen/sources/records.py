@@ -19,13 +19,13 @@ def key_value_line(key: str | Column, value: str | Column) -> Column:
     return F.concat(F.lit("("), k.cast("string"), F.lit(","), v.cast("string"), F.lit(")"))
 
 
-def write_key_value_records(df: DataFrame, key: str, value: str, path: str, mode: str = "overwrite") -> None:
+def write_key_value_records(df: DataFrame, key: str, value: str, path: str, mode: str = "errorifexists") -> None:
     """Save each row as the text line ``(key,value)`` into part files under ``path``."""
     df.select(key_value_line(key, value).alias("value")).write.mode(mode).text(path)
 
 
 def write_lines(
-    df: DataFrame, line: str | Column, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    df: DataFrame, line: str | Column, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
 ) -> None:
     """Save one text line per row, optionally one sub-folder per partition value."""
     col = F.col(line) if isinstance(line, str) else line

@@ -111,3 +111,14 @@ def test_census_requires_two_labels(spark):
     df = spark.createDataFrame([Row(path="a", label="only")])
     with pytest.raises(ValueError):
         corpus.census(df)
+
+
+def test_number_rows_is_exact_on_many_rows_without_exchange_reuse(spark):
+    """Positions stay unique when Spark computes numbering and offsets apart."""
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(2_000_000).select(F.sha1(F.col("id").cast("string")).alias("k"), (F.col("id") * 3).alias("extra"))
+        got = number_rows(df, [], ["k"], out="seq").agg(F.countDistinct("seq"), F.min("seq"), F.max("seq")).first()
+        assert tuple(got) == (2_000_000, 0, 1_999_999)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -17,7 +17,8 @@ def test_delimited_and_vectors(spark, scratch):
     _write(f"{scratch}/r/u.data", "1\t2\t3\t4\n5\t6\t7\t8\nbad\tline\n")
     schema = T.StructType([T.StructField(n, T.IntegerType()) for n in ("user_id", "item_id", "rating", "ts")])
     rows = files.read_delimited(spark, f"{scratch}/r", schema).collect()
-    assert sorted(tuple(r) for r in rows) == [(1, 2, 3, 4), (5, 6, 7, 8)]
+    assert sorted(tuple(r)[:4] for r in rows if r._corrupt_record is None) == [(1, 2, 3, 4), (5, 6, 7, 8)]
+    assert [r._corrupt_record for r in rows if r._corrupt_record] == ["bad\tline"]
     _write(f"{scratch}/v/c.txt", "1.5 2 3\n4 5 6 \nnan 1 2\n")
     vecs = [r.features for r in files.read_vectors(spark, f"{scratch}/v", 3).collect()]
     assert sorted(v for v in vecs if v) == [[1.5, 2.0, 3.0], [4.0, 5.0, 6.0]] and None in vecs

@@ -105,8 +105,7 @@ def test_camera_classifier_brute_force(spark):
 def test_label_list_written_in_id_order(spark, scratch):
     d = data_dir("sf0.01")
     serving.write_label_list(spark, d, "wide", f"{scratch}/labels.txt")
-    with open(f"{scratch}/labels.txt", encoding="utf-8") as fh:
-        names = fh.read().split("\n")[:-1]
+    names = [r.value for r in spark.read.text(f"{scratch}/labels.txt").collect()]
     want = [r.label for r in spark.read.parquet(f"{d}/label_lists.parquet").where("list_id = 'wide'").orderBy("line_no").collect()]
     assert names == want
 
