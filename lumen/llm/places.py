@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +26,35 @@ def original_id() -> Column:
     return F.when(F.col("id") != LAST_ID, F.col("id"))
 
 
-def shared_keys(rows: DataFrame) -> DataFrame:
-    """The rows (``key``, ``id``, ``place``) whose key has another place as well."""
+def mark_copies(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``copy``: whether a smaller id has the very same text.
+
+    All of a copy stands earlier, and whatever else repeats it repeats the first text too. So copies can stay out of
+    the search for shared content.
+    """
+    digests = texts.select(F.unhex(F.sha2("text", 256)).alias("digest"), "id", "tag")
+    first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    later = digests.join(first, "digest").where("id > first").groupBy("id").agg(F.collect_set("tag").alias("tags"))
+    copy = F.coalesce(F.array_contains("tags", F.col("tag")), F.lit(False))
+    return texts.join(later, "id", "left").select("id", "tag", "text", copy.alias("copy"))
+
+
+def with_shared_keys(texts: DataFrame, rows: DataFrame, other_id: bool) -> DataFrame:
+    """The ``texts`` that have a key which ``rows`` (``key``, ``id``) hold again, with the array ``keys`` of these.
+
+    The other row may belong to the same text, unless it has to have an ``other_id``.
+    """
     over = Window.partitionBy("key")
-    ends = rows.withColumns({"_low": F.min(F.struct("id", "place")).over(over), "_high": F.max(F.struct("id", "place")).over(over)})
-    return ends.where("_low <> _high").drop("_low", "_high")
+    again = F.min("id").over(over) != F.max("id").over(over) if other_id else F.count("*").over(over) > 1
+    shared = rows.withColumn("_again", again).where("_again")
+    return texts.join(shared.groupBy("id").agg(F.collect_set("key").alias("keys")), "id")
+
+
+def among_shared(batch: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
+    """Which of ``keys`` are shared, by the ``keys`` of all rows in the batch."""
+    return np.isin(keys.view(np.int64), batch.column("keys").flatten().to_numpy())
 
 
-def with_places(texts: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """``texts`` with the array ``places`` of each one's rows."""
-    return texts.join(rows.groupBy("id").agg(F.collect_list("place").alias("places")), "id", how)
+def with_places(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """``texts`` with the array ``places`` of each one's rows (``id``, ``place``), or null."""
+    return texts.join(rows.groupBy("id").agg(F.collect_list("place").alias("places")), "id", "left")

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.places import TAG_BITS, original_id, placed_texts, shared_keys, with_places
-from lumen.llm.repeated_passages import PLACES, own_places
+from lumen.llm.places import TAG_BITS, among_shared, mark_copies, original_id, placed_texts, with_places, with_shared_keys
+from lumen.llm.repeated_passages import KEYS, PLACES, own_places
 from lumen.llm.suffixes import group_prefixes
 from lumen.llm.text import Words, pieces, utf8
 from lumen.session import read_table, ship_package
@@ -43,14 +43,14 @@ def _leaders(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def leading_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys and places of all leading grams."""
+    """Keys of all leading grams."""
     for batch in batches:
         for low, texts in pieces(batch.column("text")):
             words, _, lead = _leaders(texts)
             at = np.unique(lead[np.concatenate(([True], lead[1:] != lead[:-1]))[: len(lead)]])
             text = np.searchsorted(words.offsets, at, "right") - 1
-            ids, tags = (batch.column(c).slice(low).to_numpy()[text] for c in ("id", "tag"))
-            yield pa.record_batch([pa.array(words.span_keys(at, at + GRAM).view(np.int64)), pa.array(ids), pa.array(((at - words.offsets[text]) << TAG_BITS) | tags)], ["key", "id", "place"])
+            ids = batch.column("id").to_numpy()[low + text]
+            yield pa.record_batch([pa.array(words.span_keys(at, at + GRAM).view(np.int64)), pa.array(ids)], ["key", "id"])
 
 
 def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,12 +59,9 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for low, texts in pieces(batch.column("text")):
             own = batch.slice(low, len(texts))
             words, begin, lead = _leaders(texts)
-            shared = np.zeros(len(words.data) + 1, bool)
-            for k in range(len(texts)):
-                shared[words.offsets[k] + own_places(own, k)] = True
             opens = np.flatnonzero(np.concatenate(([True], (lead[1:] != lead[:-1]) | (begin[1:] != begin[:-1] + 1)))[: len(lead)])
             closes = np.append(opens[1:], len(lead)) - 1
-            use = shared[lead[opens]]
+            use = among_shared(own, words.span_keys(lead[opens], lead[opens] + GRAM))
             start, end, lead = begin[opens[use]], begin[closes[use]] + LENGTH, lead[opens[use]]
             text = np.searchsorted(words.offsets, start, "right") - 1
             ids, tags = (own.column(c).to_numpy()[text] for c in ("id", "tag"))
@@ -104,7 +101,10 @@ def earlier_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What is left of each text; a place's upper bits hold how many strings in a row begin there."""
+    """What is left of each text; a place's upper bits hold how many strings in a row begin there.
+
+    A copy loses all of its strings.
+    """
     for batch in batches:
         rows = []
         for row, text in enumerate(batch.column("text")):
@@ -112,6 +112,8 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = np.zeros(len(data) + 1, np.int64)
             begin = own_places(batch, row)
             begin, many = begin >> 8, (begin & 0xFF) - 1
+            if batch.column("copy")[row].as_py() and len(data) >= LENGTH:
+                begin, many = np.array([0]), np.array([len(data) - LENGTH])
             np.add.at(edges, begin, 1)
             np.add.at(edges, begin + many + LENGTH, -1)
             gone = np.cumsum(edges[:-1]) > 0
@@ -129,11 +131,13 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     Each string is known by the gram in it with the smallest key. Stretches of text around grams that stand in
     several places go to the task of their gram. Where whole stretches are equal, all but the first document lose
-    theirs. The others' suffixes are sorted, which brings equal strings together.
+    theirs. The others' suffixes are sorted, which brings equal strings together. Exact copies of a text are known by
+    a digest and skip the search.
     """
     ship_package(docs.sparkSession)
-    texts = placed_texts(docs)
-    near = with_places(texts, shared_keys(texts.mapInArrow(leading_grams, PLACES)), "inner")
+    texts = mark_copies(placed_texts(docs))
+    firsts = texts.where("not copy")
+    near = with_shared_keys(firsts, firsts.mapInArrow(leading_grams, KEYS), other_id=True)
     first = F.min("id").over(Window.partitionBy("key", "part"))
     parts = near.mapInArrow(stretches, f"{PLACES}, part binary").repartition("key").withColumn("first", first)
     copies = parts.where("id > first").select("id", "place", (F.length("part") - LENGTH + 1).cast("long").alias("many"))
@@ -141,7 +145,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     again = copies.union(sole.mapInArrow(earlier_strings, "id bigint, place bigint, many bigint"))
     tag = F.lit((1 << TAG_BITS) - 1)
     packed = F.shiftleft(F.shiftleft(F.shiftright("place", TAG_BITS), 8) + F.col("many"), TAG_BITS) + F.col("place").bitwiseAND(tag)
-    rows = with_places(texts, again.select("id", packed.alias("place")), "left").mapInArrow(cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    rows = with_places(texts, again.select("id", packed.alias("place"))).mapInArrow(cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return rows.select(original_id().alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
 
 

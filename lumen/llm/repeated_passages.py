@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.places import TAG_BITS, original_id, placed_texts, shared_keys, with_places
+from lumen.llm.places import TAG_BITS, among_shared, mark_copies, original_id, placed_texts, with_places, with_shared_keys
 from lumen.llm.text import Words, pieces
 from lumen.session import read_table, ship_package
 
@@ -19,12 +19,8 @@ PERIOD = 13
 COVER = (0, 1, 3, 9)  # any difference modulo 13 is one of two of these
 ANCHOR = WINDOW - PERIOD + 1
 
-PLACES = "key bigint, id bigint, place bigint"
-
-
-def _rows(batch: pa.RecordBatch, keys: np.ndarray, text: np.ndarray, position: np.ndarray) -> pa.RecordBatch:
-    ids, tags = (batch.column(c).to_numpy()[text] for c in ("id", "tag"))
-    return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(ids), pa.array((position << TAG_BITS) | tags)], ["key", "id", "place"])
+KEYS = "key bigint, id bigint"
+PLACES = f"{KEYS}, place bigint"
 
 
 def own_places(batch: pa.RecordBatch, row: int) -> np.ndarray:
@@ -36,43 +32,51 @@ def own_places(batch: pa.RecordBatch, row: int) -> np.ndarray:
     return places[(places & ((1 << TAG_BITS) - 1)) == batch.column("tag")[row].as_py()] >> TAG_BITS
 
 
+def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the short windows that begin at cover positions, and the word that each begins with."""
+    keys, at = words.windows(ANCHOR)
+    use = np.isin(np.arange(PERIOD), COVER)[(at - words.first[words.text_of[at]]) % PERIOD]
+    return keys[use], at[use]
+
+
 def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Short windows that begin at cover positions."""
-    covered = np.isin(np.arange(PERIOD), COVER)
+    """The anchors of each text."""
     for batch in batches:
         for low, texts in pieces(batch.column("text")):
             words = Words(texts)
-            keys, at = words.windows(ANCHOR)
-            text = words.text_of[at]
-            position = at - words.first[text]
-            use = covered[position % PERIOD]
-            yield _rows(batch.slice(low, len(texts)), keys[use], text[use], position[use])
+            keys, at = _anchors(words)
+            ids = batch.column("id").to_numpy()[low + words.text_of[at]]
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(ids)], ["key", "id"])
 
 
 def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whole windows around the shared anchors in ``places``."""
+    """Whole windows around the anchors that are shared."""
     for batch in batches:
         for low, texts in pieces(batch.column("text")):
             own = batch.slice(low, len(texts))
             words = Words(texts)
+            keys, at = _anchors(words)
             marked = np.zeros(len(words) + PERIOD + 1, np.int64)
-            for k in range(len(texts)):
-                marked[words.first[k] + own_places(own, k) + 1] = 1
+            marked[at[among_shared(own, keys)] + 1] = 1
             upto = np.cumsum(marked)
             keys, at = words.windows(WINDOW)
             use = upto[at + PERIOD] > upto[at]
             text = words.text_of[at[use]]
-            yield _rows(own, keys[use], text, at[use] - words.first[text])
+            ids, tags = (own.column(c).to_numpy()[text] for c in ("id", "tag"))
+            place = ((at[use] - words.first[text]) << TAG_BITS) | tags
+            yield pa.record_batch([pa.array(keys[use].view(np.int64)), pa.array(ids), pa.array(place)], ["key", "id", "place"])
 
 
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What is left of each text without the windows in ``places``."""
+    """What is left of each text without the windows in ``places``; of a copy, all windows go."""
     for batch in batches:
         kept, total, removed = [], [], []
         for row, text in enumerate(batch.column("text")):
             words = text.as_py().encode().split()
             edges = np.zeros(len(words) + 1, np.int64)
             begin = own_places(batch, row)
+            if batch.column("copy")[row].as_py():
+                begin = np.arange(len(words) - WINDOW + 1)
             np.add.at(edges, begin, 1)
             np.add.at(edges, begin + WINDOW, -1)
             keep = np.cumsum(edges[:-1]) == 0
@@ -90,14 +94,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Only windows of eight words at cover positions are looked up: for any two places with 20 words in common, one
     such window lies at the same distance from both. Where one is shared, whole windows around it are compared.
+    Exact copies of a text are known by a digest and skip the search.
     """
     ship_package(docs.sparkSession)
-    texts = placed_texts(docs)
-    near = with_places(texts, shared_keys(texts.mapInArrow(anchors, PLACES)), "inner")
+    texts = mark_copies(placed_texts(docs))
+    firsts = texts.where("not copy")
+    near = with_shared_keys(firsts, firsts.mapInArrow(anchors, KEYS), other_id=False)
     windows = near.mapInArrow(extended, PLACES)
     first = F.min(F.struct("id", "place")).over(Window.partitionBy("key"))
     again = windows.withColumn("first", first).where(F.struct("id", "place") > F.col("first"))
-    rows = with_places(texts, again, "left").mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, kept string")
+    rows = with_places(texts, again).mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, kept string")
     return rows.select(original_id().alias("doc_id"), "n_words", "n_removed", "kept")
 
 
