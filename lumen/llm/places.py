@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumen.llm.text import mix
+
 TAG_BITS = 24
 LAST_ID = (1 << 63) - 1
 
@@ -50,6 +52,17 @@ def with_shared_keys(texts: DataFrame, rows: DataFrame, other_id: bool) -> DataF
     return texts.join(shared.groupBy("id").agg(F.collect_set("key").alias("keys")), "id")
 
 
+def enough_to_share(keys: np.ndarray, text: np.ndarray, needed: int) -> np.ndarray:
+    """The first ``needed`` rows of each key in each text: more of them can't change whether the key is shared."""
+    pair = keys ^ mix(text.astype(np.uint64) + np.uint64(1))
+    left, use = np.arange(len(pair)), []
+    for _ in range(needed):
+        first = np.unique(pair[left], return_index=True)[1]
+        use.append(left[first])
+        left = np.delete(left, first)
+    return np.sort(np.concatenate(use))
+
+
 def among_shared(batch: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
     """Which of ``keys`` are shared, by the ``keys`` of all rows in the batch."""
     return np.isin(keys.view(np.int64), batch.column("keys").flatten().to_numpy())

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.places import TAG_BITS, among_shared, mark_copies, original_id, placed_texts, with_places, with_shared_keys
+from lumen.llm.places import TAG_BITS, among_shared, enough_to_share, mark_copies, original_id, placed_texts, with_places, with_shared_keys
 from lumen.llm.repeated_passages import KEYS, PLACES, own_places
 from lumen.llm.suffixes import group_prefixes
 from lumen.llm.text import Words, pieces, utf8
@@ -49,8 +49,10 @@ def leading_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             words, _, lead = _leaders(texts)
             at = np.unique(lead[np.concatenate(([True], lead[1:] != lead[:-1]))[: len(lead)]])
             text = np.searchsorted(words.offsets, at, "right") - 1
-            ids = batch.column("id").to_numpy()[low + text]
-            yield pa.record_batch([pa.array(words.span_keys(at, at + GRAM).view(np.int64)), pa.array(ids)], ["key", "id"])
+            keys = words.span_keys(at, at + GRAM)
+            use = enough_to_share(keys, text, 1)
+            ids = batch.column("id").to_numpy()[low + text[use]]
+            yield pa.record_batch([pa.array(keys[use].view(np.int64)), pa.array(ids)], ["key", "id"])
 
 
 def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

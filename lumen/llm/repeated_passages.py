@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.places import TAG_BITS, among_shared, mark_copies, original_id, placed_texts, with_places, with_shared_keys
+from lumen.llm.places import TAG_BITS, among_shared, enough_to_share, mark_copies, original_id, placed_texts, with_places, with_shared_keys
 from lumen.llm.text import Words, pieces
 from lumen.session import read_table, ship_package
 
@@ -45,8 +45,10 @@ def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for low, texts in pieces(batch.column("text")):
             words = Words(texts)
             keys, at = _anchors(words)
-            ids = batch.column("id").to_numpy()[low + words.text_of[at]]
-            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(ids)], ["key", "id"])
+            text = words.text_of[at]
+            use = enough_to_share(keys, text, 2)
+            ids = batch.column("id").to_numpy()[low + text[use]]
+            yield pa.record_batch([pa.array(keys[use].view(np.int64)), pa.array(ids)], ["key", "id"])
 
 
 def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
