@@ -44,35 +44,29 @@ def _paeth(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 
 def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
-    h, stride = rows.shape[0], rows.shape[1] - 1
-    out = np.zeros((h, stride), dtype=np.int32)
-    prev = np.zeros(stride, dtype=np.int32)
-    for y in range(h):
-        kind = rows[y, 0]
-        line = rows[y, 1:].astype(np.int32)
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0).reshape(-1) & 255
-        elif kind == 2:
-            cur = (line + prev) & 255
-        elif kind in (3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            zero = np.zeros(bpp, dtype=np.int32)
-            for x in range(0, stride, bpp):
-                left = cur[x - bpp : x] if x else zero
-                up = prev[x : x + bpp]
-                if kind == 3:
-                    pred = (left + up) >> 1
-                else:
-                    diag = prev[x - bpp : x] if x else zero
-                    pred = _paeth(left, up, diag)
-                cur[x : x + bpp] = (line[x : x + bpp] + pred) & 255
-        else:
-            raise ValueError("bad filter")
-        out[y] = cur
-        prev = cur
-    return out.astype(np.uint8)
+    """Samples of filtered rows, each led by its filter type.
+
+    A sample depends on those to the left, above and diagonally above, so all samples of one falling diagonal can
+    be restored at once. Rows that only look left or up are restored whole.
+    """
+    kinds, h = rows[:, 0], len(rows)
+    if kinds.max() > 4:
+        raise ValueError("bad filter")
+    line = rows[:, 1:].reshape(h, -1, bpp).astype(np.int32)
+    w = line.shape[1]
+    out = np.zeros((h + 1, w + 1, bpp), dtype=np.int32)
+    if kinds.max() < 3:
+        for y, kind in enumerate(kinds):
+            cur = np.cumsum(line[y], axis=0) if kind == 1 else line[y] + out[y, 1:] if kind == 2 else line[y]
+            out[y + 1, 1:] = cur & 255
+    else:
+        for step in range(h + w - 1):
+            y = np.arange(max(0, step - w + 1), min(h, step + 1))
+            x = step - y
+            left, up, diag = out[y + 1, x], out[y, x + 1], out[y, x]
+            guess = np.choose(kinds[y, None], [np.zeros_like(left), left, up, (left + up) >> 1, _paeth(left, up, diag)])
+            out[y + 1, x + 1] = (line[y, x] + guess) & 255
+    return out[1:, 1:].astype(np.uint8)
 
 
 def decode_png(data: bytes | None) -> tuple[int, int, int, bytes] | None:

@@ -72,10 +72,9 @@ def gray_pixels(h: pd.Series, w: pd.Series, c: pd.Series, data: pd.Series) -> pd
     return pd.Series(out, dtype=object)
 
 
-def halve_array(px: np.ndarray) -> np.ndarray:
-    """Bilinear resize to ``floor(h/2) x floor(w/2)`` with pixel-centre sampling."""
+def resize_array(px: np.ndarray, oh: int, ow: int) -> np.ndarray:
+    """Bilinear resize to ``oh x ow`` with pixel-centre sampling."""
     h, w = px.shape[:2]
-    oh, ow = h // 2, w // 2
     rows = np.clip((np.arange(oh) + 0.5) * h / oh - 0.5, 0, h - 1)
     cols = np.clip((np.arange(ow) + 0.5) * w / ow - 0.5, 0, w - 1)
     r0 = np.floor(rows).astype(int)
@@ -90,7 +89,12 @@ def halve_array(px: np.ndarray) -> np.ndarray:
     return top * (1 - fr) + bottom * fr
 
 
-HALVED = T.StructType(
+def halve_array(px: np.ndarray) -> np.ndarray:
+    """Bilinear resize to ``floor(h/2) x floor(w/2)``."""
+    return resize_array(px, px.shape[0] // 2, px.shape[1] // 2)
+
+
+RESIZED = T.StructType(
     [
         T.StructField("height", T.IntegerType()),
         T.StructField("width", T.IntegerType()),
@@ -100,7 +104,7 @@ HALVED = T.StructType(
 )
 
 
-@F.pandas_udf(HALVED)
+@F.pandas_udf(RESIZED)
 def halve_pixels(h: pd.Series, w: pd.Series, c: pd.Series, data: pd.Series) -> pd.DataFrame:
     """Half-size image; images under 2 pixels on a side give a null height."""
     rows = []
@@ -110,7 +114,21 @@ def halve_pixels(h: pd.Series, w: pd.Series, c: pd.Series, data: pd.Series) -> p
             continue
         out = halve_array(_pixels(hh, ww, cc, dd))
         rows.append((out.shape[0], out.shape[1], int(cc), out.reshape(-1)))
-    return pd.DataFrame(rows, columns=[f.name for f in HALVED.fields])
+    return pd.DataFrame(rows, columns=[f.name for f in RESIZED.fields])
+
+
+def resize_pixels(height: int, width: int, image: list[Column]) -> Column:
+    """Images stretched to ``height x width``."""
+
+    @F.pandas_udf(RESIZED)
+    def resize(h: pd.Series, w: pd.Series, c: pd.Series, data: pd.Series) -> pd.DataFrame:
+        rows = [
+            (None,) * 4 if dd is None else (height, width, int(cc), resize_array(_pixels(hh, ww, cc, dd), height, width).reshape(-1))
+            for hh, ww, cc, dd in zip(h, w, c, data)
+        ]
+        return pd.DataFrame(rows, columns=[f.name for f in RESIZED.fields])
+
+    return resize(*image)
 
 
 TENSOR = T.StructType(

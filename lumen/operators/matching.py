@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from lumen.operators.partitioning import spread
 
 MAX_TEMPLATE_VALUES = 20_000_000
-_CHUNK = 256
+_CHUNK = 128
 
 # Ratio test on squared distances: d1 < 0.8 · d2 on distances is
 # 100 · d1² < 64 · d2² on squares, an exact comparison.
@@ -64,11 +64,25 @@ def _sq_dist(targets: np.ndarray, models: np.ndarray) -> np.ndarray:
 
 def two_nearest(targets: np.ndarray, models: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index of the nearest model row, and the smallest and second smallest
-    squared distances, for each target row (needs at least two model rows)."""
-    d = _sq_dist(targets, models)
-    two = np.partition(d, 1, axis=1)[:, :2]
-    nearest = np.argmin(d, axis=1)
-    return nearest, two[:, 0], two[:, 1]
+    squared distances, for each target row (needs at least two model rows).
+
+    Distances are computed for blocks of both sides, so memory does not grow
+    with the number of rows.
+    """
+    nearest = np.zeros(len(targets), dtype=np.int64)
+    d1, d2 = np.full(len(targets), np.inf), np.full(len(targets), np.inf)
+    for m in range(0, len(models), _CHUNK):
+        for s in range(0, len(targets), _CHUNK):
+            part = slice(s, s + _CHUNK)
+            d = _sq_dist(targets[part], models[m : m + _CHUNK])
+            rows, k = np.arange(len(d)), np.argmin(d, axis=1)
+            low = d[rows, k]
+            d[rows, k] = np.inf
+            closer = low < d1[part]
+            d2[part] = np.where(closer, np.minimum(d1[part], d.min(axis=1)), np.minimum(d2[part], low))
+            nearest[part] = np.where(closer, m + k, nearest[part])
+            d1[part] = np.minimum(d1[part], low)
+    return nearest, d1, d2
 
 
 def ratio_ok(d1: np.ndarray, d2: np.ndarray) -> np.ndarray:

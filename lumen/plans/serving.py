@@ -24,6 +24,8 @@ CAMERA_MODEL = "cam-sm"
 
 # The data-URL prefixes accepted in front of a base64 image, exact case.
 DATA_URL_PREFIXES = ("data:image/png;base64,", "data:image/jpg;base64,", "data:image/jpeg;base64,")
+# JSON parsers refuse strings over 20 million characters unless told otherwise; this is the longest string there is.
+LONGEST_STRING = 2**31 - 1
 BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
@@ -31,11 +33,9 @@ BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 def image_payload(body: Column) -> Column:
     """The ``imageBase64`` string of a JSON object body, or null."""
-    v = F.try_parse_json(body)
-    field = F.try_variant_get(v, "$.imageBase64", "string")
-    is_obj = F.schema_of_variant(v).startswith("OBJECT")
-    is_str = F.schema_of_variant(F.variant_get(v, "$.imageBase64", "variant")) == "STRING"
-    return F.when(v.isNotNull() & is_obj & is_str, field)
+    v = F.from_json(body, "imageBase64 variant", {"maxStringLen": str(LONGEST_STRING)})["imageBase64"]
+    is_obj = F.ltrim(body).startswith("{")
+    return F.when(is_obj & (F.schema_of_variant(v) == "STRING"), F.try_variant_get(v, "$", "string"))
 
 
 def strip_payload(payload: Column) -> Column:
@@ -61,30 +61,40 @@ def digit_head(spark: SparkSession, data_dir: str) -> LinearHead:
     return collect_head(w, "class_id", "bias", "weights")
 
 
+def rejection(has_payload: Column) -> Column:
+    """Why a decoded request image can't be scored, or null."""
+    return (
+        F.when(~has_payload, F.lit("unusable_payload"))
+        .when(~F.col("is_valid"), F.lit("undecodable"))
+        .when((F.col("n_channels") != 1) | (F.col("height") != SIDE) | (F.col("width") != SIDE), F.lit("wrong_shape"))
+    )
+
+
 def answer_requests(requests: DataFrame, head: LinearHead, labels: DataFrame) -> DataFrame:
-    """Score one row per request: ``request_id, status, label_id, label, score, p``.
+    """Score one row per request: ``request_id, status, reason, label_id, label, score, p``.
 
     ``status`` is 'ok' when the payload decodes to one 28 x 28 gray image and
-    'rejected' otherwise.  ``p`` holds every class probability (for ranking).
+    'rejected' otherwise, with the ``reason``.  ``p`` holds every class probability (for ranking).
     """
-    payloads = decode_payloads(requests, keep=("request_id",))
-    img = decoded(payloads, content="content", keep=("request_id",))
-    usable = img["is_valid"] & (F.col("n_channels") == 1) & (F.col("height") == SIDE) & (F.col("width") == SIDE)
+    payloads = decode_payloads(requests, keep=("request_id",)).withColumnRenamed("is_valid", "_payload")
+    img = decoded(payloads, content="content", keep=("request_id", "_payload")).withColumn("reason", rejection(F.col("_payload")))
+    usable = F.col("reason").isNull()
     x = F.when(usable, scaled_gray(*image_cols()))
-    scored = img.select("request_id", F.coalesce(usable, F.lit(False)).alias("_ok"), x.alias("x"))
-    scored = scored.select("request_id", "_ok", linear_scores(head, F.col("x")).alias("_z"))
+    scored = img.select("request_id", "reason", usable.alias("_ok"), x.alias("x"))
+    scored = scored.select("request_id", "reason", "_ok", linear_scores(head, F.col("x")).alias("_z"))
     classes = F.array(*[F.lit(int(c)) for c in head.classes])
-    scored = scored.select("request_id", "_ok", F.when(F.col("_ok"), softmax(F.col("_z"))).alias("p"))
+    scored = scored.select("request_id", "reason", "_ok", F.when(F.col("_ok"), softmax(F.col("_z"))).alias("p"))
     best = F.array_position("p", F.array_max("p")).cast("int")
     out = scored.select(
         "request_id",
         F.when(F.col("_ok"), "ok").otherwise("rejected").alias("status"),
+        "reason",
         F.when(F.col("_ok"), F.element_at(classes, best)).alias("label_id"),
         F.when(F.col("_ok"), F.array_max("p")).alias("score"),
         "p",
     )
     return out.join(labels, out["label_id"] == labels["class_id"], "left").select(
-        "request_id", "status", "label_id", F.col("label"), "score", "p"
+        "request_id", "status", "reason", "label_id", F.col("label"), "score", "p"
     )
 
 
@@ -99,7 +109,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the scoring service: one answer per distinct request."""
     req = earliest_per_request(read_table(spark, data_dir, "score_requests"))
     ans = answer_requests(req, digit_head(spark, data_dir), labels_of(spark, data_dir, DIGIT_MODEL))
-    return ans.drop("p")
+    return ans.drop("p", "reason")
 
 
 def rank_labels(answers: DataFrame, head: LinearHead, labels: DataFrame) -> DataFrame:
@@ -426,14 +436,8 @@ def tensor_problems(spark: SparkSession, data_dir: str) -> DataFrame:
         cam_reason.alias("reason"),
     )
     req = earliest_per_request(read_table(spark, data_dir, "score_requests"))
-    payloads = decode_payloads(req, keep=("request_id",))
-    img = decoded(payloads, content="content", keep=("request_id",))
-    req_reason = (
-        F.when(F.col("content").isNull(), F.lit("unusable_payload"))
-        .when(~F.col("is_valid"), F.lit("undecodable"))
-        .when((F.col("n_channels") != 1) | (F.col("height") != SIDE) | (F.col("width") != SIDE), F.lit("wrong_shape"))
-    )
-    reqs = img.join(payloads.select("request_id", "content"), "request_id").select(
-        F.lit("request").alias("source"), F.col("request_id").alias("item"), req_reason.alias("reason")
+    payloads = decode_payloads(req, keep=("request_id",)).withColumnRenamed("is_valid", "_payload")
+    reqs = decoded(payloads, content="content", keep=("request_id", "_payload")).select(
+        F.lit("request").alias("source"), F.col("request_id").alias("item"), rejection(F.col("_payload")).alias("reason")
     )
     return cams.unionByName(reqs).where(F.col("reason").isNotNull())

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lumen.operators.matching import RATIO_DEN, RATIO_NUM, two_nearest
+from lumen.operators.matching import template_matched_keypoints
 from lumen.operators.models import LinearHead
 from lumen.plans.serving import answer_requests, classify_frames
 
@@ -49,7 +49,7 @@ def first_per_key(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def serve_requests(requests: DataFrame, head: LinearHead, labels: DataFrame) -> DataFrame:
-    """Answers (``request_id, status, label_id, label, score``) of a request stream."""
+    """Answers (``request_id, status, reason, label_id, label, score``) of a request stream."""
     first = first_per_key(requests.select("request_id", "received_at", "body"), ["request_id"], ["received_at", "body"])
     return answer_requests(first, head, labels).drop("p")
 
@@ -64,15 +64,6 @@ def classify_camera(frames: DataFrame, head: LinearHead, labels: DataFrame, k: i
     return classify_frames(first, head, labels, k)
 
 
-_MATCHED = T.StructType(
-    [
-        T.StructField("video_id", T.StringType()),
-        T.StructField("frame_no", T.IntegerType()),
-        T.StructField("template_id", T.IntegerType()),
-        T.StructField("kp_id", T.IntegerType()),
-    ]
-)
-
 DETECTION_SCHEMA = T.StructType(
     [
         T.StructField("video_id", T.StringType()),
@@ -84,28 +75,6 @@ DETECTION_SCHEMA = T.StructType(
 )
 
 
-def _matched_keypoints(keypoints: DataFrame, templates: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    ids = sorted(templates)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["descriptor"].to_numpy()).astype(np.float64)
-            for tid in ids:
-                desc = templates[tid][1]
-                if len(desc) < 2:
-                    continue
-                _, d1, d2 = two_nearest(x, desc)
-                ok = RATIO_DEN * d1 < RATIO_NUM * d2
-                if ok.any():
-                    hit = pdf.loc[ok, ["video_id", "frame_no", "kp_id"]].copy()
-                    hit["template_id"] = tid
-                    yield hit[["video_id", "frame_no", "template_id", "kp_id"]]
-
-    return keypoints.select("video_id", "frame_no", "kp_id", "descriptor").mapInPandas(run, _MATCHED)
-
-
 def first_detections_stream(
     keypoints: DataFrame,
     templates: dict[int, tuple[np.ndarray, np.ndarray]],
@@ -115,7 +84,7 @@ def first_detections_stream(
     """First ``n`` accepted frames per (video, template) of a keypoint stream
     whose frames arrive in frame order; older frames than the last processed
     one of a (video, template) are ignored."""
-    matched = _matched_keypoints(keypoints, templates)
+    matched = template_matched_keypoints(keypoints, templates)
     state_schema = T.StructType([T.StructField("count", T.IntegerType()), T.StructField("last", T.IntegerType())])
 
     def count(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -1,11 +1,15 @@
 import os
+import struct
+import zlib
 
 import numpy as np
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from lumen.functions.png import decode_png, encode_png
-from lumen.operators.images import decoded, halve_array
+from lumen.functions.png import SIGNATURE, decode_png, encode_png
+from lumen.operators.images import decoded, halve_array, resize_array
 from lumen.plans import images
+from lumen.plans.serving import decode_payloads
 from tests.conftest import data_dir
 
 
@@ -77,3 +81,40 @@ def test_halve_by_class_job(spark, scratch):
     listed = images.halve_images_by_class(spark, d).count()
     assert counts["written"] == listed
     assert counts["skipped"] >= 0
+
+
+def test_resize_keeps_size_and_colour(spark):
+    got = images.resize_images(spark, data_dir("sf0.001"), 24, 24).collect()
+    same = {r.path: r for r in images.decode_images(spark, data_dir("sf0.001")).where("is_valid and height = 24 and width = 24").collect()}
+    assert got and same and all(r.height == r.width == 24 for r in got)
+    for r in got:
+        if r.path in same:
+            assert np.array_equal(r.pixels, np.frombuffer(same[r.path].data, np.uint8))
+    assert np.all(resize_array(np.full((3, 5, 3), 7, np.uint8), 8, 2) == 7)
+
+
+def test_upload_requests_are_valid_scoring_requests(spark):
+    bodies = images.build_upload_requests(spark, data_dir("sf0.001"))
+    back = {r.path: r for r in decode_payloads(bodies, keep=("path",)).collect()}
+    valid = images.decode_images(spark, data_dir("sf0.001")).where("is_valid").select("path")
+    files = spark.read.parquet(f"{data_dir('sf0.001')}/image_files.parquet").join(valid, "path").collect()
+    assert len(back) == len(files)
+    assert all(back[f.path].is_valid and back[f.path].content == f.content for f in files)
+
+
+def test_request_of_any_length_is_read(spark):
+    body = F.concat(F.lit('{"imageBase64":"'), F.repeat(F.lit("QUJD"), 6_000_000), F.lit('"}'))
+    row = decode_payloads(spark.range(1).select("id", body.alias("body")), keep=("id",)).select("is_valid", F.length("content").alias("n")).first()
+    assert row.is_valid and row.n == 18_000_000
+
+
+def test_paeth_rows_decode():
+    px = np.random.default_rng(3).integers(0, 256, (400, 400, 3)).astype(np.int32)
+    left, up, diag = (np.pad(px, ((1, 0), (1, 0), (0, 0)))[a, b] for a, b in ((slice(1, None), slice(-1)), (slice(-1), slice(1, None)), (slice(-1), slice(-1))))
+    kinds = np.arange(400) % 5
+    paeth = np.stack([abs(up - diag), abs(left - diag), abs(left + up - 2 * diag)]).argmin(0)
+    guess = np.choose(kinds[:, None, None], [0 * px, left, up, (left + up) // 2, np.choose(paeth, [left, up, diag])])
+    raw = np.concatenate([kinds[:, None], ((px - guess) & 255).reshape(400, -1)], 1).astype(np.uint8).tobytes()
+    chunk = lambda kind, data: struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+    png = SIGNATURE + chunk(b"IHDR", struct.pack(">IIBBBBB", 400, 400, 8, 2, 0, 0, 0)) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+    assert decode_png(png) == (400, 400, 3, px[:, :, ::-1].astype(np.uint8).tobytes())

@@ -70,3 +70,12 @@ def test_bucketed_matching_equals_small_buckets(spark):
     b = sorted(tuple(r[c] for c in cols) for r in match_pairs(kp, pairs, bucket=5).collect())
     c = sorted(tuple(r[c] for c in cols) for r in match_pairs(kp, pairs, bucket=1000).collect())
     assert a == b == c and a
+
+
+def test_two_nearest_equals_whole_search():
+    rng = np.random.default_rng(1)
+    targets, models = rng.integers(0, 9, (300, 8)).astype(float), rng.integers(0, 9, (700, 8)).astype(float)
+    d = ((targets[:, None] - models[None]) ** 2).sum(2)
+    nearest, d1, d2 = two_nearest(targets, models)
+    assert np.array_equal(nearest, d.argmin(1))
+    assert np.array_equal(np.stack([d1, d2], 1), np.sort(d, 1)[:, :2])
