@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumen.llm.components import connected_components
@@ -19,8 +19,8 @@ REGISTERS = BANDS * ROWS
 BASE = 1.1
 RATE = 20.0
 DOUBT = 12.5
-FIRST_HUBS = 16
 GUIDED_TURNS = 3
+BLOCK = 256
 
 _random = np.random.default_rng(7)
 _FLIP = _random.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -118,8 +118,16 @@ def _shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.mapInArrow(collect, "set_key binary, shingles binary").dropDuplicates(["set_key"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets that are similar: sketches rule out most others, whole sets decide."""
+def fewest_equal(percent: int) -> int:
+    """Equal registers that two sketches have at least, unless ``percent`` is ruled out with twice the usual margin."""
+    equal = np.arange(REGISTERS * percent // 100 + 1)
+    seen = np.clip(equal / REGISTERS, 1e-9, 1 - 1e-9)
+    surprise = equal * np.log(seen * 100 / percent) + (REGISTERS - equal) * np.log((1 - seen) / max(1 - percent / 100, 1e-9))
+    return int(np.argmax(surprise <= 2 * DOUBT))
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of sets that may be similar by their sketches."""
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,6 +136,74 @@ def _linked(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int
                 n_a, n_b = (batch.column(c).to_numpy().astype(float) for c in ("na", "nb"))
                 yield batch.select(["a", "b"]).filter(pa.array(may_reach(a, b, n_a, n_b, percent)))
 
+    of = lambda side: sets.select(F.col("set_key").alias(side), F.col("registers").alias(f"r{side}"), F.col("n_shingles").alias(f"n{side}"))
+    sized = pairs.join(of("a"), "a").join(of("b"), "b").where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+    return sized.mapInArrow(possible, "a binary, b binary")
+
+
+def _possible_in_buckets(outside: DataFrame, named: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of a set in ``outside`` and one of another root in its bucket that may be similar.
+
+    Both sides travel in blocks of about ``BLOCK`` sets, and any task may compare two blocks. So a large bucket
+    is spread over the cluster, and only pairs that the sketches leave possible become rows, each from the first
+    bucket that both sets are in.
+    """
+    least = fewest_equal(percent)
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        parts = rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+        one = F.struct("set_key", F.xxhash64("root").alias("root"), F.col("n_shingles").cast("double").alias("n"), "registers")
+        part = F.pmod(F.xxhash64("set_key"), F.col("parts")).alias("part")
+        return rows.join(sets.select("set_key", "n_shingles", "registers"), "set_key").join(parts, "bucket").groupBy("bucket", part).agg(F.first("band").alias("band"), F.collect_list(one).alias(name)).drop("part")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for band, x, y in zip(*batch.columns, strict=True):
+                (key_a, root_a, n_a, a), (key_b, root_b, n_b, b) = x.values.flatten(), y.values.flatten()
+                a, b = (utf8(r)[0].reshape(-1, REGISTERS) for r in (a, b))
+                root_a, root_b, n_a, n_b = (c.to_numpy() for c in (root_a, root_b, n_a, n_b))
+                near = 100 * np.minimum.outer(n_a, n_b) >= percent * np.maximum.outer(n_a, n_b)
+                i, j = np.nonzero(near & (root_a[:, None] != root_b) & ((a[:, None] == b).sum(2, dtype=np.uint8) >= least))
+                alike = (a[i] == b[j]).reshape(-1, BANDS, ROWS).all(2)
+                first = alike.argmax(1) == band.as_py()
+                i, j = i[first], j[first]
+                if len(i):
+                    left = may_reach(a[i], b[j], n_a[i], n_b[j], percent)
+                    yield pa.record_batch([key_a.take(pa.array(i[left])), key_b.take(pa.array(j[left]))], ["a", "b"])
+
+    met = blocks(outside, "x").join(blocks(named, "y").drop("band"), "bucket").select("band", "x", "y")
+    found = met.repartition(F.xxhash64("x", "y")).mapInArrow(compare, "a binary, b binary")
+    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _with_enough_in_common(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that can be similar although each set has shingles that no other set of ``pairs`` has.
+
+    Edited copies of one text differ from each other in the places of both edits, so this bound sorts out most
+    pairs of a large family before whole sets have to meet.
+    """
+    pairs = saved(pairs, "possible")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    hold = shingles.join(met, "set_key").mapInArrow(_one_by_one, "set_key binary, shingle bigint")
+    own = hold.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min("set_key").alias("set_key")).where("sets = 1").groupBy("set_key").agg(F.count(F.lit(1)).alias("own"))
+    size = (F.length("shingles") / 8).cast("long")
+    sized = saved(shingles.select("set_key", size.alias("n")).join(met, "set_key").join(own, "set_key", "left").select("set_key", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("c")), "common")
+    of = lambda side: sized.toDF(side, f"n{side}", f"c{side}")
+    common = F.least("ca", "cb")
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * common >= percent * (F.col("na") + F.col("nb") - common)).select("a", "b")
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low, sets in pieces(batch.column("shingles")):
+            data, first = utf8(sets)
+            row = pa.array(np.repeat(np.arange(len(sets)), np.diff(first) // 8))
+            yield pa.record_batch([batch.column("set_key").slice(low, len(sets)).take(row), pa.array(data.view(np.int64))], ["set_key", "shingle"])
+
+
+def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole sets are similar."""
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -137,11 +213,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    of = lambda side: sets.select(F.col("set_key").alias(side), F.col("registers").alias(f"r{side}"), F.col("n_shingles").alias(f"n{side}"))
     whole = lambda side: shingles.select(F.col("set_key").alias(side), F.col("shingles").alias(f"s{side}"))
-    sized = pairs.join(of("a"), "a").join(of("b"), "b").where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-    left = sized.mapInArrow(possible, "a binary, b binary")
-    return left.join(whole("a"), "a").join(whole("b"), "b").mapInArrow(similar, "a binary, b binary")
+    return pairs.join(whole("a"), "a").join(whole("b"), "b").mapInArrow(similar, "a binary, b binary")
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -156,43 +229,38 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     values; two sets at the limit miss each other in all buckets about once in two million times. In a bucket all
     are compared with one hub. Where some stay outside the hub's component, the bucket's members are compared with
     another one, drawn by hash, in each of the next rounds: as a set is in many buckets, it meets many others, which
-    joins nearly every group. Sets that are still outside then become hubs themselves, more in each round, until
-    none is left that could add a link. So large groups need few comparisons for each member, and no link between
-    components is missed.
+    joins nearly every group. Sets that are still outside then meet every member of their buckets that has another
+    root. So large groups need few comparisons for each member, and no link between components is missed.
     """
     sketches = saved(sketch_documents(docs), "sketches")
     sets = saved(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n_shingles"), F.min("registers").alias("registers")), "sets")
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring(F.col("registers"), k * ROWS + 1, F.lit(ROWS))))
-    placed = sets.select("set_key", F.explode(band).alias("bucket"))
+    placed = sets.select("set_key", F.posexplode(band).alias("band", "bucket"))
     shared = placed.groupBy("bucket").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("last")).where("hub <> last").drop("last")
     members = saved(placed.join(shared, "bucket"), "buckets")
     shingles = saved(_shingle_table(docs, sets.join(members.select("set_key").distinct(), "set_key").select("row_key", "set_key")), "shingles")
 
     pairs = members.where("set_key <> hub").select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
-    roots, hubs, turn, done = None, FIRST_HUBS, 0, members.select("bucket", F.col("hub").alias("set_key")).distinct()
-    while True:
-        found = saved(_linked(pairs, sets, shingles, percent), "similar")
+    possible, roots = _possible(pairs, sets, percent), None
+    for turn in range(GUIDED_TURNS + 2):
+        found = saved(_similar(possible, shingles, percent), "similar")
         if roots is None:
             roots = connected_components(found)
         elif not found.isEmpty():
             roots = connected_components(roots.toDF("a", "b").union(found))
+        if turn > GUIDED_TURNS:
+            break
         named = members.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+        named = saved(named, "named")
         main = named.where("set_key = hub").select("bucket", F.col("root").alias("main"))
-        outside = named.join(main, "bucket").where("root <> main").join(done, ["bucket", "set_key"], "left_anti")
-        turn += 1
-        if turn <= GUIDED_TURNS:
-            lucky = F.min_by(F.struct("set_key", "root"), F.xxhash64("set_key", "bucket", F.lit(turn))).alias("h")
-            chosen = named.join(outside.select("bucket").distinct(), "bucket", "left_semi").groupBy("bucket").agg(lucky).select("bucket", "h.*")
+        outside = named.join(main, "bucket").where("root <> main")
+        if turn == GUIDED_TURNS:
+            possible = _with_enough_in_common(_possible_in_buckets(outside, named, sets, percent), shingles, percent)
         else:
-            place = F.row_number().over(Window.partitionBy("bucket").orderBy("set_key"))
-            chosen = outside.withColumn("n", place).where(F.col("n") <= hubs).select("bucket", "set_key", "root")
-            hubs *= 4
-        chosen = saved(chosen, "hubs")
-        if chosen.isEmpty():
-            break
-        others = named.select("bucket", F.col("set_key").alias("a"), F.col("root").alias("_root"))
-        pairs = chosen.withColumnRenamed("set_key", "b").join(others, "bucket").where("root <> _root").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        done = done.union(chosen.select("bucket", "set_key"))
+            lucky = F.min_by(F.struct("set_key", "root"), F.xxhash64("set_key", "bucket", F.lit(turn))).alias("h")
+            drawn = named.join(outside.select("bucket").distinct(), "bucket", "left_semi").groupBy("bucket").agg(lucky).select("bucket", F.col("h.set_key").alias("b"), F.col("h.root").alias("_root"))
+            pairs = named.join(drawn, "bucket").where("root <> _root").select(F.greatest("set_key", "b").alias("a"), F.least("set_key", "b").alias("b")).distinct()
+            possible = _possible(pairs, sets, percent)
 
     least = sketches.where("set_key is not null").select("set_key", "doc_id").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
     grouped = least.withColumn("root", F.coalesce("root", "set_key"))
