@@ -141,30 +141,38 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sized.mapInArrow(possible, "a binary, b binary")
 
 
-def _possible_in_buckets(outside: DataFrame, named: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _possible_in_buckets(outside: DataFrame, named: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of a set in ``outside`` and one of another root in its bucket that may be similar.
 
     Both sides travel in blocks of about ``BLOCK`` sets, and any task may compare two blocks. So a large bucket
     is spread over the cluster, and only pairs that the sketches leave possible become rows, each from the first
     bucket that both sets are in.
+
+    Edited copies of one text have shingles that no other set has. Two sets can't have these in common, which
+    sorts out most pairs of a large family.
     """
     least = fewest_equal(percent)
+    named = named.join(outside.select("bucket").distinct(), "bucket", "left_semi")
+    common = saved(_shared_shingles(named.select("set_key").distinct(), shingles), "common")
+    sets = sets.select("set_key", "n_shingles", "registers").join(common, "set_key")
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         parts = rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
-        one = F.struct("set_key", F.xxhash64("root").alias("root"), F.col("n_shingles").cast("double").alias("n"), "registers")
+        one = F.struct("set_key", F.xxhash64("root").alias("root"), F.col("n_shingles").cast("double").alias("n"), "common", "registers")
         part = F.pmod(F.xxhash64("set_key"), F.col("parts")).alias("part")
-        return rows.join(sets.select("set_key", "n_shingles", "registers"), "set_key").join(parts, "bucket").groupBy("bucket", part).agg(F.first("band").alias("band"), F.collect_list(one).alias(name)).drop("part")
+        return rows.join(sets, "set_key").join(parts, "bucket").groupBy("bucket", part).agg(F.first("band").alias("band"), F.collect_list(one).alias(name)).drop("part")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for band, x, y in zip(*batch.columns, strict=True):
-                (key_a, root_a, n_a, a), (key_b, root_b, n_b, b) = x.values.flatten(), y.values.flatten()
+                (key_a, root_a, n_a, c_a, a), (key_b, root_b, n_b, c_b, b) = x.values.flatten(), y.values.flatten()
                 a, b = (utf8(r)[0].reshape(-1, REGISTERS) for r in (a, b))
-                root_a, root_b, n_a, n_b = (c.to_numpy() for c in (root_a, root_b, n_a, n_b))
-                near = 100 * np.minimum.outer(n_a, n_b) >= percent * np.maximum.outer(n_a, n_b)
-                i, j = np.nonzero(near & (root_a[:, None] != root_b) & ((a[:, None] == b).sum(2, dtype=np.uint8) >= least))
-                alike = (a[i] == b[j]).reshape(-1, BANDS, ROWS).all(2)
+                root_a, root_b, n_a, n_b, c_a, c_b = (c.to_numpy() for c in (root_a, root_b, n_a, n_b, c_a, c_b))
+                most = np.minimum.outer(c_a, c_b)
+                i, j = np.nonzero((100 * most >= percent * (np.add.outer(n_a, n_b) - most)) & (root_a[:, None] != root_b))
+                equal = a[i] == b[j]
+                near = equal.sum(1) >= least
+                i, j, alike = i[near], j[near], equal[near].reshape(-1, BANDS, ROWS).all(2)
                 first = alike.argmax(1) == band.as_py()
                 i, j = i[first], j[first]
                 if len(i):
@@ -176,21 +184,12 @@ def _possible_in_buckets(outside: DataFrame, named: DataFrame, sets: DataFrame,
     return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _with_enough_in_common(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that can be similar although each set has shingles that no other set of ``pairs`` has.
-
-    Edited copies of one text differ from each other in the places of both edits, so this bound sorts out most
-    pairs of a large family before whole sets have to meet.
-    """
-    pairs = saved(pairs, "possible")
-    met = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+def _shared_shingles(met: DataFrame, shingles: DataFrame) -> DataFrame:
+    """How many shingles (``common``) of each set in ``met`` (``set_key``) another of these sets has too."""
     hold = shingles.join(met, "set_key").mapInArrow(_one_by_one, "set_key binary, shingle bigint")
     own = hold.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min("set_key").alias("set_key")).where("sets = 1").groupBy("set_key").agg(F.count(F.lit(1)).alias("own"))
-    size = (F.length("shingles") / 8).cast("long")
-    sized = saved(shingles.select("set_key", size.alias("n")).join(met, "set_key").join(own, "set_key", "left").select("set_key", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("c")), "common")
-    of = lambda side: sized.toDF(side, f"n{side}", f"c{side}")
-    common = F.least("ca", "cb")
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * common >= percent * (F.col("na") + F.col("nb") - common)).select("a", "b")
+    size = (F.length("shingles") / 8).cast("double")
+    return shingles.select("set_key", size.alias("n")).join(met, "set_key").join(own, "set_key", "left").select("set_key", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
 
 
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +254,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         main = named.where("set_key = hub").select("bucket", F.col("root").alias("main"))
         outside = named.join(main, "bucket").where("root <> main")
         if turn == GUIDED_TURNS:
-            possible = _with_enough_in_common(_possible_in_buckets(outside, named, sets, percent), shingles, percent)
+            possible = _possible_in_buckets(outside, named, sets, shingles, percent)
         else:
             lucky = F.min_by(F.struct("set_key", "root"), F.xxhash64("set_key", "bucket", F.lit(turn))).alias("h")
             drawn = named.join(outside.select("bucket").distinct(), "bucket", "left_semi").groupBy("bucket").agg(lucky).select("bucket", F.col("h.set_key").alias("b"), F.col("h.root").alias("_root"))
