@@ -8,7 +8,6 @@ checkpoint directory (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lumen.operators.matching import collect_templates
 from lumen.plans.matching import FIRST_DETECTIONS_SQL
@@ -18,6 +17,7 @@ from lumen.session import fresh_dir, read_table
 from lumen.streaming.jobs import (
     classify_camera,
     first_detections_stream,
+    latest_detections,
     read_stream,
     run_to_parquet,
     serve_requests,
@@ -60,8 +60,7 @@ def stream_first_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = read_table(spark, data_dir, "frame_keypoints").schema
     stream = read_stream(spark, table_source(data_dir, "frame_keypoints"), schema)
     detections = first_detections_stream(stream, templates)
-    out = _run(spark, detections, "stream-first-detections")
-    return out.select("video_id", "template_id", "frame_no", "seq", F.col("n_matches").cast("bigint"))
+    return latest_detections(_run(spark, detections, "stream-first-detections"))
 
 
 CLASSIFY_CAMERA_STREAM_SQL = """

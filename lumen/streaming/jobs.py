@@ -15,11 +15,13 @@ restarted query neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -83,25 +85,46 @@ def first_detections_stream(
 ) -> DataFrame:
     """First ``n`` accepted frames per (video, template) of a keypoint stream
     whose frames arrive in frame order; older frames than the last processed
-    one of a (video, template) are ignored."""
+    one of a (video, template) are ignored.
+
+    A frame may be split between micro-batches.  The state holds the matched
+    keypoints of the last frame, and when more of them arrive the frame is
+    written again with its new count; ``latest_detections`` keeps the last
+    count of each frame."""
     matched = template_matched_keypoints(keypoints, templates)
-    state_schema = T.StructType([T.StructField("count", T.IntegerType()), T.StructField("last", T.IntegerType())])
+    state_schema = T.StructType(
+        [
+            T.StructField("count", T.IntegerType()),
+            T.StructField("last", T.IntegerType()),
+            T.StructField("seq", T.IntegerType()),
+            T.StructField("kp_ids", T.StringType()),
+        ]
+    )
 
     def count(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         video_id, template_id = key
-        done, last = state.get if state.exists else (0, None)
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        per_frame = rows.drop_duplicates(["frame_no", "kp_id"]).groupby("frame_no").size().sort_index()
+        done, last, seq, held = state.get if state.exists else (0, None, None, "[]")
+        held = set(json.loads(held))
+        frames: dict[int, set[int]] = {}
+        for pdf in pdfs:
+            for frame_no, ids in pdf.groupby("frame_no")["kp_id"]:
+                frames.setdefault(int(frame_no), set()).update(ids.tolist())
         out = []
-        for frame_no, hits in per_frame.items():
-            frame_no = int(frame_no)
-            if last is not None and frame_no <= last:
+        for frame_no in sorted(frames):
+            if last is not None and frame_no < last:
+                continue
+            if frame_no != last:
+                last, seq, held = frame_no, None, set()
+            before = len(held)
+            held |= frames[frame_no]
+            if len(held) == before or len(held) < min_matches:
                 continue
-            last = frame_no
-            if hits >= min_matches and done < n:
-                out.append((video_id, int(template_id), frame_no, done, int(hits)))
-                done += 1
-        state.update((done, last))
+            if seq is None:
+                if done >= n:
+                    continue
+                seq, done = done, done + 1
+            out.append((video_id, int(template_id), frame_no, seq, len(held)))
+        state.update((done, last, seq, json.dumps(sorted(held))))
         if out:
             yield pd.DataFrame(out, columns=[f.name for f in DETECTION_SCHEMA.fields])
 
@@ -110,6 +133,11 @@ def first_detections_stream(
     )
 
 
+def latest_detections(detections: DataFrame) -> DataFrame:
+    """One row per detected frame of a detection sink, with its final count of matches."""
+    return detections.groupBy("video_id", "template_id", "frame_no", "seq").agg(F.max("n_matches").alias("n_matches"))
+
+
 def run_to_parquet(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> None:
     """Run a stream into a Parquet folder with a checkpoint and wait for it.
 

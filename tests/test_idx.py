@@ -2,6 +2,7 @@ import gzip
 import os
 
 import numpy as np
+import pytest
 
 from lumen.functions.png import decode_png
 from lumen.plans import idx
@@ -22,6 +23,13 @@ def test_literal_bytes(spark, scratch):
     assert [(r.shard, r.idx, r.label_id, [round(v * 255) for v in r.pixels]) for r in back] == [(0, 0, 7, [1, 2, 3, 4])]
 
 
+def test_unknown_storage_fails_at_once(spark):
+    rows = spark.createDataFrame([(0, 0, 7, bytearray(b"\x01"))], "shard int, position bigint, label_id int, pixels binary")
+    with pytest.raises(Exception, match="nowhere"):
+        write_shards(rows, "nowhere://host/idx", {0: 1}, 1, 1)
+    assert not os.path.exists("nowhere:")
+
+
 def test_round_trip_law(spark, scratch):
     d = data_dir("sf0.1")
     report = idx.run_export_digits_idx(spark, d, f"{scratch}/x", shards=3, seed=5)

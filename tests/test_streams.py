@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lumen.operators.matching import collect_templates
 from lumen.plans import matching, serving, streams
 from lumen.plans.digits import labels_of
-from lumen.streaming.jobs import first_detections_stream, read_stream, run_to_parquet, serve_requests
+from lumen.streaming.jobs import first_detections_stream, latest_detections, read_stream, run_to_parquet, serve_requests
 from tests.conftest import data_dir
 
 
@@ -84,6 +84,21 @@ def test_detection_stream_restart_in_frame_order(spark, scratch):
     assert _rows(spark.read.parquet(sink), cols) == _rows(matching.first_detections(spark, d), cols)
 
 
+def test_frames_split_between_micro_batches(spark, scratch):
+    d = data_dir("sf0.01")
+    kp = spark.read.parquet(f"{d}/frame_keypoints.parquet")
+    rows = sorted(kp.collect(), key=lambda r: r.frame_no)
+    size = len(rows) // 7 + 1
+    for k in range(7):
+        spark.createDataFrame(rows[k * size : (k + 1) * size], kp.schema).coalesce(1).write.parquet(f"{scratch}/cut/b={k}")
+    templates = collect_templates(spark.read.parquet(f"{d}/template_keypoints.parquet"))
+    for k in range(7):
+        stream = read_stream(spark, f"{scratch}/cut/b=[0-{k}]/*.parquet", kp.schema)
+        run_to_parquet(first_detections_stream(stream, templates), f"{scratch}/cut-sink", f"{scratch}/cut-cp")
+    cols = ["video_id", "template_id", "frame_no", "seq", "n_matches"]
+    assert _rows(latest_detections(spark.read.parquet(f"{scratch}/cut-sink")), cols) == _rows(matching.first_detections(spark, d), cols)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_stream_sql(spark, sf):
     from tests.oracle import assert_same
