@@ -69,7 +69,7 @@ def confusion_matrix(
 
 def class_grid(classes: DataFrame) -> DataFrame:
     """Every ``(label_id, prediction)`` pair over the distinct ``class_id`` values."""
-    arr = classes.agg(F.sort_array(F.collect_set(F.col("class_id").cast("int"))).alias("c"))
+    arr = classes.agg(F.sort_array(F.collect_set("class_id")).alias("c"))
     return arr.select(F.explode("c").alias("label_id"), "c").select(
         "label_id", F.explode("c").alias("prediction")
     )

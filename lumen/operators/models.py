@@ -41,11 +41,16 @@ class LinearHead:
 def collect_head(
     model: DataFrame, class_col: str, bias_col: str, weights_col: str
 ) -> LinearHead:
-    """Gather a small per-class model table into a :class:`LinearHead`."""
+    """Gather a small per-class model table into a :class:`LinearHead`.
+
+    The table is kept while its size is checked, so a model that is fitted here is fitted once.
+    """
+    model = model.select(class_col, bias_col, weights_col).persist()
     stats = model.agg(F.count(F.lit(1)).alias("k"), F.max(F.size(weights_col)).alias("d")).first()
     if (stats["k"] or 0) * (stats["d"] or 0) > MAX_MODEL_VALUES:
         raise ValueError("model too large to send to tasks")
-    rows = model.select(class_col, bias_col, weights_col).orderBy(class_col).collect()
+    rows = model.orderBy(class_col).collect()
+    model.unpersist()
     dims = {len(r[2]) for r in rows}
     if len(dims) != 1:
         raise ValueError(f"model rows disagree on their dimension: {sorted(dims)}")

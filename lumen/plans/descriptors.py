@@ -224,13 +224,29 @@ def vote_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_words_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes over word histograms: fit on training images, predict test images."""
     h = word_histograms(spark, data_dir).where(F.col("n_descriptors") > 0)
-    head = naive_bayes_head(fit_nb(h.where(F.col("split") == "train")))
-    test = h.where(F.col("split") == "test")
+    return _classify_histograms(h, fit_nb(h.where(F.col("split") == "train")))
+
+
+def _classify_histograms(histograms: DataFrame, model: DataFrame) -> DataFrame:
+    head = naive_bayes_head(model)
+    test = histograms.where(F.col("split") == "test")
     return test.select(
         "file_name", "label_id", predict_class(head, linear_scores(head, F.col("features"))).alias("prediction")
     )
 
 
+def run_classify_words_naive_bayes(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Save the naive Bayes model, the predictions and their confusion matrix; report accuracy."""
+    h = word_histograms(spark, data_dir).where(F.col("n_descriptors") > 0)
+    fit_nb(h.where(F.col("split") == "train")).write.parquet(f"{out_dir}/model")
+    model = spark.read.parquet(f"{out_dir}/model")
+    _classify_histograms(h, model).write.parquet(f"{out_dir}/predictions")
+    predictions = spark.read.parquet(f"{out_dir}/predictions")
+    classes = model.select("label_id").union(predictions.select("label_id")).toDF("class_id")
+    confusion_matrix(predictions, classes).write.parquet(f"{out_dir}/confusion")
+    return accuracy(predictions).first().asDict()
+
+
 def fit_decision_tree(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Decision tree (gini, depth 5, 32 bins) on raw descriptors, then a vote per test image."""
     d = parse_labeled_descriptors(spark, data_dir)
@@ -332,11 +348,12 @@ def fit_vocabulary(
 
 def run_classify_by_vote(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """The whole vote job with naive Bayes: predictions, accuracy, confusion matrix."""
-    voted = vote_classify_naive_bayes(spark, data_dir)
-    voted.write.parquet(f"{out_dir}/predictions")
-    acc = accuracy(spark.read.parquet(f"{out_dir}/predictions")).first().asDict()
-    vote_confusion_matrix(spark, data_dir).write.parquet(f"{out_dir}/confusion")
-    return acc
+    preds, classes = _nb_descriptor_predictions(spark, data_dir)
+    _voted(preds, classes).write.parquet(f"{out_dir}/predictions")
+    voted = spark.read.parquet(f"{out_dir}/predictions")
+    known = spark.createDataFrame([(c,) for c in classes], "class_id int")
+    confusion_matrix(voted, known.union(voted.select("label_id"))).write.parquet(f"{out_dir}/confusion")
+    return accuracy(voted).first().asDict()
 
 
 # Reference SQL (DuckDB).  NUMBER mirrors the parser's decimal-number pattern.

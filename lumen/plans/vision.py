@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lumen.functions.hashing import stable_split_of
+from lumen.operators.aggregates import accuracy, confusion_matrix
 from lumen.operators.augment import augment
 from lumen.operators.images import decoded
 from lumen.operators.keypoints import dense_keypoints, extract
@@ -47,13 +48,20 @@ def extract_keypoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_by_words(
-    spark: SparkSession, data_dir: str, classifier: str = "bayes", k: int = 400, max_iter: int = 20, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    classifier: str = "bayes",
+    k: int = 400,
+    max_iter: int = 20,
+    seed: int = 1,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Bag-of-visual-words classification of the photo corpus from its pixels.
 
     Dense descriptors of every photo; a k-means vocabulary fitted on the
     training photos' descriptors; word histograms; a naive Bayes model, a tree
     or a forest fitted on training photos; predictions for testing photos.
+    ``model_dir`` gets the vocabulary, the class names and the classifier.
     """
     photos = _photos(spark, data_dir).persist()
     kp = extract(photos, lambda g: dense_keypoints(g)).join(photos.select("path", "label", "split"), "path")
@@ -75,12 +83,22 @@ def classify_by_words(
     train = hist.where(F.col("split") == "training")
     test = hist.where(F.col("split") == "testing")
     if classifier == "bayes":
-        head = naive_bayes_head(fit_naive_bayes(train))
+        fitted = fit_naive_bayes(train)
+        head = naive_bayes_head(fitted)
         pred = test.select("file_name", predict_class(head, linear_scores(head, F.col("features"))).alias("prediction"))
     elif classifier == "tree":
-        pred = tree_predict(fit_tree(train, max_depth=5, max_bins=32), test, keep=["file_name"])
+        fitted = fit_tree(train, max_depth=5, max_bins=32)
+        pred = tree_predict(fitted, test, keep=["file_name"])
     else:
-        pred = tree_predict(fit_forest(train, num_trees=10, max_depth=6, max_bins=100), test, keep=["file_name"])
+        fitted = fit_forest(train, num_trees=10, max_depth=6, max_bins=100)
+        pred = tree_predict(fitted, test, keep=["file_name"])
+    if model_dir:
+        vocab.write.parquet(f"{model_dir}/vocabulary")
+        spark.createDataFrame(list(enumerate(indexer.labels)), "class_id int, label string").write.parquet(f"{model_dir}/labels")
+        if classifier == "bayes":
+            fitted.write.parquet(f"{model_dir}/classifier")
+        else:
+            fitted.save(f"{model_dir}/classifier")
     back = IndexToString(inputCol="_p", outputCol="prediction", labels=indexer.labels)
     pred = back.transform(pred.withColumn("_p", F.col("prediction").cast("double")).drop("prediction"))
     return pred.join(photos.select(F.col("path").alias("file_name"), "label"), "file_name").select(
@@ -88,6 +106,16 @@ def classify_by_words(
     )
 
 
+def run_classify_by_words(spark: SparkSession, data_dir: str, out_dir: str, classifier: str = "bayes", k: int = 400) -> dict:
+    """Save the model, the predictions and their confusion matrix by class name; report accuracy."""
+    classify_by_words(spark, data_dir, classifier, k, model_dir=f"{out_dir}/model").write.parquet(f"{out_dir}/predictions")
+    predictions = spark.read.parquet(f"{out_dir}/predictions")
+    classes = spark.read.parquet(f"{out_dir}/model/labels").select(F.col("label").alias("class_id"))
+    matrix = confusion_matrix(predictions, classes, label="label")
+    matrix.withColumnRenamed("label_id", "label").write.parquet(f"{out_dir}/confusion")
+    return accuracy(predictions, label="label").first().asDict()
+
+
 def model_store_roundtrip(spark: SparkSession, data_dir: str, version: str = "1") -> DataFrame:
     """Fit a digit softmax model, save it with its label list and version,
     reload everything and score the testing images with both copies."""
