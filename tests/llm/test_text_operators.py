@@ -207,3 +207,28 @@ def test_token_pages_equal_the_tokenizer(docs, rows):
     check = {zlib.crc32(np.array(encoder.tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [2], "<u4").tobytes()) for r in rows}
     assert {r.ids_crc32 for r in found} == check
 
+
+
+def test_family_around_the_limit_equals_all_pairs(spark):
+    """Made-up copies of one text, each with a few words changed, so that many pairs lie close to the limit."""
+    draw = np.random.default_rng(3)
+    texts = []
+    for k in range(300):
+        words = [f"w{i}" for i in range(150)]
+        for place in draw.choice(150, draw.integers(1, 5), replace=False):
+            words[place] = f"x{k}y{place}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for t in texts]
+    root = list(range(len(sets)))
+
+    def find(k):
+        return k if root[k] == k else find(root[k])
+
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((find(a), find(b)))
+                root[high] = low
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {k: find(k) for k in range(len(sets))}
+    assert 1 < len(set(got.values())) < len(sets)
