@@ -14,8 +14,8 @@ from lumen.llm.text import Words, mix, pieces, saved, sequence_keys, utf8
 from lumen.session import read_table, ship_package
 
 SHINGLE = 5
-BANDS, ROWS = 24, 5
-REGISTERS = BANDS * ROWS
+REGISTERS = 120
+MISSED = 1e-6
 BASE = 1.1
 RATE = 20.0
 DOUBT = 12.5
@@ -118,6 +118,13 @@ def _shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.mapInArrow(collect, "set_key binary, shingles binary").dropDuplicates(["set_key"])
 
 
+def band_rows(percent: int) -> int:
+    """Registers that make a bucket together: as many as let two sets at ``percent`` miss each other in all buckets
+    at most ``MISSED`` of the time."""
+    missed = lambda rows: (1 - (percent / 100) ** rows) ** (REGISTERS // rows)
+    return max((rows for rows in range(1, REGISTERS + 1) if REGISTERS % rows == 0 and missed(rows) <= MISSED), default=1)
+
+
 def fewest_equal(percent: int) -> int:
     """Equal registers that two sketches have at least, unless ``percent`` is ruled out with twice the usual margin."""
     equal = np.arange(REGISTERS * percent // 100 + 1)
@@ -151,7 +158,7 @@ def _possible_in_buckets(outside: DataFrame, named: DataFrame, sets: DataFrame,
     Edited copies of one text have shingles that no other set has. Two sets can't have these in common, which
     sorts out most pairs of a large family.
     """
-    least = fewest_equal(percent)
+    least, rows_each = fewest_equal(percent), band_rows(percent)
     named = named.join(outside.select("bucket").distinct(), "bucket", "left_semi")
     common = saved(_shared_shingles(named.select("set_key").distinct(), shingles), "common")
     sets = sets.select("set_key", "n_shingles", "registers").join(common, "set_key")
@@ -172,7 +179,7 @@ def _possible_in_buckets(outside: DataFrame, named: DataFrame, sets: DataFrame,
                 i, j = np.nonzero((100 * most >= percent * (np.add.outer(n_a, n_b) - most)) & (root_a[:, None] != root_b))
                 equal = a[i] == b[j]
                 near = equal.sum(1) >= least
-                i, j, alike = i[near], j[near], equal[near].reshape(-1, BANDS, ROWS).all(2)
+                i, j, alike = i[near], j[near], equal[near].reshape(-1, REGISTERS // rows_each, rows_each).all(2)
                 first = alike.argmax(1) == band.as_py()
                 i, j = i[first], j[first]
                 if len(i):
@@ -216,7 +223,7 @@ def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return pairs.join(whole("a"), "a").join(whole("b"), "b").mapInArrow(similar, "a binary, b binary")
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) that a chain of links joins: ``doc_id``, ``row_key``, ``n_shingles``,
     ``component_id`` and ``kept``.
 
@@ -225,7 +232,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     that id. Texts without words are linked with nothing. A null id comes after all others.
 
     Equal sets become one at once, however many documents have them. The others meet in buckets of equal register
-    values; two sets at the limit miss each other in all buckets about once in two million times. In a bucket all
+    values; two sets at the limit miss each other in all buckets less than once in a million times. In a bucket all
     are compared with one hub. Where some stay outside the hub's component, the bucket's members are compared with
     another one, drawn by hash, in each of the next rounds: as a set is in many buckets, it meets many others, which
     joins nearly every group. Sets that are still outside then meet every member of their buckets that has another
@@ -233,7 +240,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     sketches = saved(sketch_documents(docs), "sketches")
     sets = saved(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n_shingles"), F.min("registers").alias("registers")), "sets")
-    band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring(F.col("registers"), k * ROWS + 1, F.lit(ROWS))))
+    rows = band_rows(percent)
+    band = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // rows - 1)), lambda k: F.xxhash64(k, F.substring(F.col("registers"), k * rows + 1, F.lit(rows))))
     placed = sets.select("set_key", F.posexplode(band).alias("band", "bucket"))
     shared = placed.groupBy("bucket").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("last")).where("hub <> last").drop("last")
     members = saved(placed.join(shared, "bucket"), "buckets")
@@ -273,7 +281,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates; of equal rows one stays."""
     kept = group_near_duplicates(docs, percent).where("kept").select(F.col("row_key").alias("_row_key")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", F.col("text")).alias("_row_key"))
@@ -282,4 +290,4 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of each document, and whether it is the one to keep."""
-    return group_near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), 85).select("doc_id", "n_shingles", "component_id", "kept")

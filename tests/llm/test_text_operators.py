@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from conftest import data_dir
 from lumen.llm import compression, decontamination, language, mixing, near_duplicates, quality_rules, rans, repeated_bytes, repeated_passages, scoring, token_files
 from lumen.llm.fm_index import FMIndex
@@ -45,7 +46,8 @@ def words(text, lower=False):
     return re.findall(r"[^\x20\x09-\x0D]+", text)
 
 
-def test_groups_equal_all_pairs(docs, rows):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_groups_equal_all_pairs(docs, rows, percent):
     sets = []
     for r in rows:
         w = words(r[1], True)
@@ -54,13 +56,20 @@ def test_groups_equal_all_pairs(docs, rows):
     for _ in rows:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 85 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
     known = sorted((str(r[0]), len(s), str(rows[g][0])) for r, s, g in zip(rows, sets, group, strict=True))
-    found = near_duplicates.group_near_duplicates(docs).collect()
+    found = near_duplicates.group_near_duplicates(docs, percent).collect()
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == known
 
 
+def test_mix_keeps_one_of_two_texts_with_four_fifths_in_common(spark):
+    text = [f"w{k}" for k in range(54)]
+    other = text[:20] + ["changed"] + text[21:]  # 45 of 55 shingles in common
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(other)), (3, prose(6, 54))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, data_dir()).collect()) == [1, 3]
+
+
 def test_register_likelihood_tells_similar_sets():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 3000).astype(np.uint64)
     first = np.array([0, 1000])
@@ -209,7 +218,8 @@ def test_token_pages_equal_the_tokenizer(docs, rows):
 
 
 
-def test_family_around_the_limit_equals_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_family_around_the_limit_equals_all_pairs(spark, percent):
     """Made-up copies of one text, each with a few words changed, so that many pairs lie close to the limit."""
     draw = np.random.default_rng(3)
     texts = []
@@ -226,9 +236,9 @@ def test_family_around_the_limit_equals_all_pairs(spark):
 
     for a in range(len(sets)):
         for b in range(a):
-            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
-    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent).collect()}
     assert got == {k: find(k) for k in range(len(sets))}
     assert 1 < len(set(got.values())) < len(sets)
