@@ -173,6 +173,16 @@ def test_rule_counts_equal_plain_counts(docs, rows):
     assert not any(r.kept and r.base_failed for r in found)
 
 
+def test_band_rejects_bad_texts_in_each_language(spark):
+    labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
+    langs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").select("doc_id", "lang")
+    judged = quality_rules.document_rules(spark, data_dir("sf0.1")).where("not base_failed").join(labels, "doc_id").join(langs, "doc_id")
+    gone = {(r.lang, r.quality): r.gone for r in judged.groupBy("lang", "quality").agg(F.avg((~F.col("kept")).cast("int")).alias("gone")).collect()}
+    assert {lang for lang, _ in gone} == {"de", "en", "es", "fr"}
+    for lang in ("de", "en", "es", "fr"):
+        assert gone[lang, 0] > 0.5 and gone[lang, 1] < 0.15, gone
+
+
 def test_index_finds_every_occurrence():
     sequence = np.random.default_rng(2).integers(0, 4, 500)
     patterns, lengths = np.array([[1, 2, 0], [3, 3, 1], [2, 0, 0], [9, 1, 1]]), np.array([2, 3, 1, 3])
