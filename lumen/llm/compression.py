@@ -108,10 +108,11 @@ def fit_compression_model(docs: DataFrame, labels: DataFrame, label: str = "qual
 
 
 def _dictionary(blocks: list[bytes]) -> bytes:
-    """The most useful parts of the blocks; if they are too few to choose from, all of them."""
-    if sum(map(len, blocks)) < 10 * DICTIONARY_BYTES:
-        return b"".join(blocks)[-DICTIONARY_BYTES:]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
+    """The most useful parts of the blocks, or all of them if they fit."""
+    if sum(map(len, blocks)) <= DICTIONARY_BYTES:
+        return b"".join(blocks)
+    samples = [b[k : k + BLOCK] for b in blocks for k in range(0, len(b), BLOCK)]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
 
 
 def quality_score(model: CompressionModel | Undecided, spark: SparkSession, text: Column) -> Column:

@@ -117,6 +117,13 @@ def test_language_and_quality_on_held_out_rows(spark):
     assert (good[:, None] > bad).mean() > 0.8
 
 
+def test_dictionary_draws_on_all_blocks():
+    late = [prose(k, 700).encode()[:4096] for k in range(80)]
+    early = [block.replace(b"wort", b"satz") for block in late[:60]]
+    dictionary = compression._dictionary(early + late[60:])
+    assert b"satz" in dictionary and b"wort" in dictionary
+
+
 def test_language_of_odd_texts(spark, docs):
     model = language.fit_language_model(docs)
     odd = spark.createDataFrame([(None,), ("",), ("12 !?",)], "text string")
