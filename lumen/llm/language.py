@@ -10,13 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumen.llm.text import LOWER, answer_texts, bounded_sample, bucket, pieces, sums, utf8
+from lumen.llm.text import LOWER, answer_texts, bucket, pieces, sums, utf8
 from lumen.session import read_table, ship_package
 
 BITS = 16
 ORDERS = (1, 2, 3)
 SCALE = 100.0
 SAMPLE_ROWS = 6_000
+LEAST_ROWS = 20
 TASKS = 4
 ROUNDS = 3
 MIN_SCORE = 0.4
@@ -113,9 +114,50 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(known, p[np.arange(len(p)), best], 0.0))], fields=list(GUESS))
 
 
+def sample_languages(rows: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` of the rows (``doc_id``, ``text``, ``lang``), as evenly over the languages as their numbers allow.
+
+    Rare languages give all their rows before common ones give more. No language gets fewer than about
+    ``LEAST_ROWS``, if it has them.
+    """
+    many = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("many"))
+    left, quota = limit, 0.0
+    counts = sorted(r.many for r in many.collect())
+    for k, n in enumerate(counts):
+        quota = left / (len(counts) - k)
+        if n > quota:
+            break
+        left, quota = left - n, n
+    share = F.lit(float(max(quota, LEAST_ROWS))) / F.col("many")
+    chosen = F.pmod(F.xxhash64("doc_id", "text", F.lit(5)), F.lit(1 << 30)) < share * (1 << 30)
+    return rows.join(F.broadcast(many), "lang").where(chosen).drop("many")
+
+
+def document_frequencies(texts: DataFrame) -> np.ndarray:
+    """How many of ``texts`` (one column) have an n-gram in each slot, and last the number of texts."""
+    ship_package(texts.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((1 << BITS) + 1, np.int64)
+        for batch in batches:
+            for _, piece in pieces(batch.column(0)):
+                grams = Grams(piece)
+                for k in range(len(piece)):
+                    found[grams.counts(k)[0]] += 1
+                found[-1] += len(piece)
+        slots = np.flatnonzero(found)
+        yield pa.record_batch([pa.array(slots), pa.array(found[slots])], ["slot", "many"])
+
+    total = np.zeros((1 << BITS) + 1)
+    found = texts.mapInArrow(count, "slot bigint, many bigint").groupBy("slot").agg(F.sum("many").alias("many")).toArrow()
+    total[found.column("slot").to_numpy()] = found.column("many").to_numpy()
+    return total
+
+
 def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``), a sample of at most about ``sample_rows`` rows.
+    """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
+    Document frequencies come from all rows, weights from a sample of about ``sample_rows`` that has every language.
     Each round, a few tasks go on from the same state over their own rows, and the states' mean begins the next
     round. A fifth of the sample sets the temperature instead. Rows without text or language are left out; with no
     rows at all, every text is undetermined.
@@ -124,7 +166,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
     ship_package(spark)
     rows = labelled.where("text is not null and lang is not null").select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     draw = lambda seed, many: F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(many)).cast("int")
-    sample = bounded_sample(rows, sample_rows, "doc_id", "text").withColumns({"task": draw(9, TASKS), "fifth": draw(10, 5)})
+    sample = sample_languages(rows, sample_rows).withColumns({"task": draw(9, TASKS), "fifth": draw(10, 5)})
     sample = sample.repartition(TASKS, "task").sortWithinPartitions("task", "doc_id", "text").persist()
     try:
         langs = sorted(r.lang for r in sample.select("lang").distinct().collect())
@@ -146,14 +188,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
 
             return [np.frombuffer(r.found, np.float32) for r in frame.select("text", "lang").mapInArrow(task, "found binary").collect()]
 
-        def seen(grams: Grams, _, found) -> np.ndarray:
-            found = np.zeros((1 << BITS) + 1) if found is None else found
-            for k in range(len(grams.total)):
-                found[grams.counts(k)[0]] += 1
-            found[-1] += len(grams.total)
-            return found
-
-        documents = sum(run(training, seen), np.zeros((1 << BITS) + 1))
+        documents = document_frequencies(rows.select("text"))
         leader = Leader(len(langs), np.log((1 + documents[-1]) / (1 + documents[:-1])) + 0.1)
 
         def learn(grams: Grams, known: list[int], found) -> np.ndarray:

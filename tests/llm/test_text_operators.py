@@ -117,6 +117,14 @@ def test_language_and_quality_on_held_out_rows(spark):
     assert (good[:, None] > bad).mean() > 0.8
 
 
+def test_rare_language_is_learned(spark):
+    texts = [(k, f"the house number {k}", "en") for k in range(3000)] + [(k, "żółć gęś jaźń", "pl") for k in range(3000, 3005)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs, sample_rows=60)
+    assert model.langs == ["en", "pl"]
+    assert language.document_frequencies(docs.select("text"))[-1] == 3005
+
+
 def test_dictionary_draws_on_all_blocks():
     late = [prose(k, 700).encode()[:4096] for k in range(80)]
     early = [block.replace(b"wort", b"satz") for block in late[:60]]
