@@ -23,7 +23,9 @@ GAPS = BREAKS.copy()
 GAPS[[0x20, 0x09]] = True
 
 FILTER_BITS = 1 << 27
-BUFFERED_KEYS = 4 << 20
+PIECE_BYTES = 1 << 20
+BUFFERED_KEYS = 2 << 20
+BATCH_KEYS = 1 << 18
 BUFFERED_PHRASES = 300_000
 
 
@@ -35,7 +37,7 @@ class Phrases:
 
     def __init__(self, texts: pa.Array, lang: np.ndarray):
         self.words = words = Words(texts, GAPS, lower=True)
-        broken = np.zeros(len(words.data) + 1, np.int64)
+        broken = np.zeros(len(words.data) + 1, np.int32)
         np.cumsum(BREAKS[words.data], out=broken[1:])
         apart = (broken[words.start[1:]] > broken[words.end[:-1]]) | (np.diff(words.text_of) > 0)
         self.part = np.cumsum(np.concatenate(([False], apart))) if len(words) else np.zeros(0, np.int64)
@@ -73,7 +75,7 @@ class KeyFilter:
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Phrases]]:
     for batch in batches:
-        for low, texts in pieces(batch.column("text")):
+        for low, texts in pieces(batch.column("text"), PIECE_BYTES):
             own = batch.slice(low, len(texts))
             yield own, Phrases(texts, own.column("lang_key").to_numpy().view(np.uint64))
 
@@ -82,18 +84,24 @@ def _counted(runs: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """How often each key occurs, added up over many runs of keys."""
     waiting, size = [], 0
 
-    def packed() -> pa.RecordBatch:
-        keys, many = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(many)], ["key", "many"])
+    def packed() -> Iterator[pa.RecordBatch]:
+        keys = np.concatenate(waiting)
+        waiting.clear()
+        keys.sort()
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)])
+        for low in range(0, len(first), BATCH_KEYS):
+            own = first[low : low + BATCH_KEYS + 1]
+            many = np.diff(own if len(own) > BATCH_KEYS else np.append(own, len(keys)))
+            yield pa.record_batch([pa.array(keys[own[: len(many)]].view(np.int64)), pa.array(many)], ["key", "many"])
 
     for keys in runs:
         waiting.append(keys)
         size += len(keys)
         if size > BUFFERED_KEYS:
-            yield packed()
-            waiting, size = [], 0
+            yield from packed()
+            size = 0
     if waiting:
-        yield packed()
+        yield from packed()
 
 
 def short_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
