@@ -15,7 +15,7 @@ from lumen.session import read_table, ship_package
 SUPPORT = 30
 LONGEST = 4
 BEST = 2000
-SHARDS = 10
+SHARDS = 4
 
 BREAKS = np.zeros(256, bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
