@@ -23,10 +23,10 @@ GAPS = BREAKS.copy()
 GAPS[[0x20, 0x09]] = True
 
 FILTER_BITS = 1 << 27
-PIECE_BYTES = 1 << 20
-BUFFERED_KEYS = 2 << 20
-BATCH_KEYS = 1 << 18
-BUFFERED_PHRASES = 300_000
+PIECE_BYTES = 1 << 19
+BUFFERED_KEYS = 1 << 20
+BATCH_KEYS = 1 << 17
+BUFFERED_PHRASES = 200_000
 
 
 class Phrases:
