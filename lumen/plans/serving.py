@@ -309,11 +309,15 @@ def top_concepts(chosen: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def clean_concept(name: Column) -> Column:
+    """The form in which concept names are compared: without white space around, in lower case."""
+    return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+
+
 def video_concept_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per video and normalised concept: frames tagged with it and its top confidence."""
     chosen = chosen_replies(parse_concepts(read_table(spark, data_dir, "tag_responses")))
-    concept = F.lower(F.regexp_replace("name", r"^\s+|\s+$", ""))
-    per_frame = chosen.groupBy("video_id", "frame_no", concept.alias("concept")).agg(F.max("value").alias("v"))
+    per_frame = chosen.groupBy("video_id", "frame_no", clean_concept(F.col("name")).alias("concept")).agg(F.max("value").alias("v"))
     return per_frame.groupBy("video_id", "concept").agg(
         F.count(F.lit(1)).alias("n_frames"), F.max("v").alias("max_value")
     )
