@@ -4,8 +4,9 @@
   (``Summarizer.sum`` per label, partial-aggregated before the shuffle).
 * Linear heads (naive Bayes, softmax) score Arrow batches with one NumPy
   matrix product per batch; the weights are a bounded ``K x d`` matrix.
-* Trees and forests use ``pyspark.ml``; a forest's hard vote is taken over the
-  individual trees' predictions with column expressions.
+* Trees and forests use ``pyspark.ml``, which numbers classes from 0 on; a
+  fitted model keeps the class id behind each number, so ids may have gaps.  A
+  forest's hard vote is taken over the trees' predictions with column expressions.
 """
 
 from __future__ import annotations
@@ -15,7 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -135,6 +141,26 @@ def naive_bayes_head(model: DataFrame) -> LinearHead:
     return collect_head(model, "label_id", "prior", "theta")
 
 
+@dataclass
+class TreeClassifier:
+    """A fitted tree or forest with the class ids (ascending) behind the numbers that it predicts."""
+
+    model: DecisionTreeClassificationModel | RandomForestClassificationModel
+    classes: list[int]
+
+    def class_of(self, number: Column) -> Column:
+        return F.element_at(F.array(*[F.lit(c) for c in self.classes]), number.cast("int") + 1)
+
+
+def _fit(estimator: DecisionTreeClassifier | RandomForestClassifier, train: DataFrame, label: str, features: str) -> TreeClassifier:
+    classes = sorted(int(r[0]) for r in train.select(label).distinct().collect() if r[0] is not None)
+    number = F.array_position(F.array(*[F.lit(c) for c in classes]).cast("array<int>"), F.col(label).cast("int")) - 1
+    # The number of classes goes with the column, so that the learner sets no limit to it.
+    about = {"ml_attr": {"type": "nominal", "name": "label", "num_vals": len(classes)}}
+    data = train.where(F.col(label).isNotNull()).select(number.cast("double").alias("label", metadata=about), array_to_vector(features).alias("fv"))
+    return TreeClassifier(estimator.setLabelCol("label").setFeaturesCol("fv").fit(data), classes)
+
+
 def fit_tree(
     train: DataFrame,
     label: str = "label_id",
@@ -143,13 +169,9 @@ def fit_tree(
     max_depth: int = 5,
     max_bins: int = 32,
     seed: int = 42,
-):
+) -> TreeClassifier:
     """A ``pyspark.ml`` decision tree on array features."""
-    data = train.select(F.col(label).cast("double").alias("label"), array_to_vector(features).alias("fv"))
-    est = DecisionTreeClassifier(
-        labelCol="label", featuresCol="fv", impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed
-    )
-    return est.fit(data)
+    return _fit(DecisionTreeClassifier(impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed), train, label, features)
 
 
 def fit_forest(
@@ -162,48 +184,39 @@ def fit_forest(
     max_depth: int = 5,
     max_bins: int = 32,
     seed: int = 42,
-):
+) -> TreeClassifier:
     """A ``pyspark.ml`` random forest on array features."""
-    data = train.select(F.col(label).cast("double").alias("label"), array_to_vector(features).alias("fv"))
-    est = RandomForestClassifier(
-        labelCol="label",
-        featuresCol="fv",
-        numTrees=num_trees,
-        featureSubsetStrategy=subset,
-        impurity=impurity,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        seed=seed,
+    forest = RandomForestClassifier(
+        numTrees=num_trees, featureSubsetStrategy=subset, impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed
     )
-    return est.fit(data)
+    return _fit(forest, train, label, features)
 
 
-def tree_predict(model, df: DataFrame, keep: Sequence[str], features: str = "features") -> DataFrame:
+def tree_predict(fitted: TreeClassifier, df: DataFrame, keep: Sequence[str], features: str = "features") -> DataFrame:
     """``*keep, prediction int`` from a fitted tree (or forest, by its own rule)."""
     data = df.select(*keep, array_to_vector(features).alias("fv"))
-    model = model.copy().setFeaturesCol("fv").setPredictionCol("_p")
+    model = fitted.model.copy().setFeaturesCol("fv").setPredictionCol("_p")
     for p in ("rawPredictionCol", "probabilityCol"):
         if model.hasParam(p):
             model = model.copy({model.getParam(p): ""})
-    return model.transform(data).select(*keep, F.col("_p").cast("int").alias("prediction"))
+    return model.transform(data).select(*keep, fitted.class_of(F.col("_p")).alias("prediction"))
 
 
-def forest_hard_vote(model, df: DataFrame, keep: Sequence[str], features: str = "features") -> DataFrame:
+def forest_hard_vote(fitted: TreeClassifier, df: DataFrame, keep: Sequence[str], features: str = "features") -> DataFrame:
     """Each tree votes for one class; the class most trees pick wins, the lowest
     id on a tie (not the forest's averaged probabilities)."""
     data = df.select(*keep, array_to_vector(features).alias("fv"))
     cols = []
-    for i, tree in enumerate(model.trees):
+    for i, tree in enumerate(fitted.model.trees):
         t = tree.copy().setFeaturesCol("fv").setPredictionCol(f"_t{i}")
         t = t.copy({t.getParam("rawPredictionCol"): "", t.getParam("probabilityCol"): ""})
         data = t.transform(data)
         cols.append(F.col(f"_t{i}").cast("int"))
-    n_classes = int(model.numClasses)
     votes = F.array(
         *[
             sum((F.when(c == F.lit(k), 1).otherwise(0) for c in cols), F.lit(0))
-            for k in range(n_classes)
+            for k in range(len(fitted.classes))
         ]
     )
-    pred = (F.array_position(votes, F.array_max(votes)) - 1).cast("int")
-    return data.select(*keep, pred.alias("prediction"))
+    winner = F.array_position(votes, F.array_max(votes)) - 1
+    return data.select(*keep, fitted.class_of(winner).alias("prediction"))

@@ -9,16 +9,20 @@ the descriptors of one test image vote for the image's class.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumen.functions.vectors import abs_elements
 from lumen.operators.aggregates import accuracy, confusion_matrix
+from lumen.operators.forest_search import errors_by_size
+from lumen.operators.model_store import classify, load_model, save_model
 from lumen.operators.models import (
+    TreeClassifier,
     fit_forest,
     fit_naive_bayes as fit_nb,
     fit_tree,
@@ -31,7 +35,7 @@ from lumen.operators.models import (
 from lumen.operators.nearest import assign_words as assign_nearest, collect_centers
 from lumen.operators.partitioning import spread
 from lumen.operators.votes import majority, vote_counts, vote_shares as shares
-from lumen.session import read_table
+from lumen.session import fresh_dir, read_table
 from lumen.sources.descriptors import (
     format_vector_line,
     parse_labeled_descriptors as parse_descriptors,
@@ -44,6 +48,10 @@ VOCAB_FILE = "vocab/centres-400.txt"
 DIM = 128
 VOCAB_SIZE = 400
 
+TREE = {"impurity": "gini", "max_depth": 5, "max_bins": 32}
+FOREST = {**TREE, "num_trees": 5, "subset": "auto", "seed": 7}
+WORD_CLASSIFIERS = ("naive_bayes", "tree", "forest")
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "descriptor_lines")
@@ -247,31 +255,73 @@ def run_classify_words_naive_bayes(spark: SparkSession, data_dir: str, out_dir:
     return accuracy(predictions).first().asDict()
 
 
+def _save_classifier(spark: SparkSession, model, root: str) -> None:
+    """Save a classifier of descriptor files, whose labels are the class numbers in the files."""
+    labels = spark.createDataFrame([(int(c), str(c)) for c in model.classes], "class_id int, label string")
+    save_model(spark, model, labels, root, version="1")
+
+
 def fit_decision_tree(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Decision tree (gini, depth 5, 32 bins) on raw descriptors, then a vote per test image."""
+    """Decision tree (gini, depth 5, 32 bins) on raw descriptors, then a vote per test image.
+
+    The tree is saved in ``model_dir``, by default a new folder in the shared one.
+    """
     d = parse_labeled_descriptors(spark, data_dir)
     train = d.where(F.col("split") == "train")
-    model = fit_tree(train, impurity="gini", max_depth=5, max_bins=32)
-    if model_dir:
-        model.save(model_dir)
+    model = fit_tree(train, **TREE)
+    _save_classifier(spark, model, model_dir or fresh_dir(spark, "tree"))
     preds = tree_predict(model, d.where(F.col("split") == "test"), keep=["file_name", "label_id"])
-    classes = _train_classes(train)
-    return _voted(preds, classes).select("file_name", "label_id", "prediction")
+    return _voted(preds, model.classes).select("file_name", "label_id", "prediction")
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-tree forest on absolute descriptors with a hard vote across trees,
     then a vote per test image."""
     d = abs_features_with_split(spark, data_dir)
-    train = d.where(F.col("split") == "train")
-    model = fit_forest(train, num_trees=5, subset="auto", impurity="gini", max_depth=5, max_bins=32, seed=7)
+    model = fit_forest(d.where(F.col("split") == "train"), **FOREST)
     preds = forest_hard_vote(model, d.where(F.col("split") == "test"), keep=["file_name", "label_id"])
-    classes = _train_classes(train)
-    return _voted(preds, classes).select("file_name", "label_id", "prediction")
+    return _voted(preds, model.classes).select("file_name", "label_id", "prediction")
 
 
-def _train_classes(train: DataFrame) -> list[int]:
-    return sorted(r[0] for r in train.select("label_id").distinct().collect())
+def classify_with_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit naive Bayes, a tree and a forest on word histograms, save them, and classify the test images with the
+    fitted and with the loaded models.
+
+    The models lie below ``model_dir``, by default a new folder in the shared one, and are loaded by another session.
+    """
+    h = word_histograms(spark, data_dir).where(F.col("n_descriptors") > 0).persist()
+    train, test = (h.where(F.col("split") == split).select("file_name", "label_id", "features") for split in ("train", "test"))
+    root = model_dir or fresh_dir(spark, "classifiers")
+    models = naive_bayes_head(fit_nb(train)), fit_tree(train, **TREE), fit_forest(train, **FOREST)
+    found = []
+    for name, model in zip(WORD_CLASSIFIERS, models, strict=True):
+        _save_classifier(spark, model, f"{root}/{name}")
+        loaded = load_model(spark.newSession(), f"{root}/{name}").model
+        first = classify(model, test, ["file_name", "label_id", "features"]).withColumnRenamed("prediction", "fitted")
+        both = classify(loaded, first, ["file_name", "label_id", "fitted"]).withColumnRenamed("prediction", "loaded")
+        found.append(both.select(F.lit(name).alias("classifier"), "file_name", "label_id", "fitted", "loaded"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def evaluate_classifiers(predictions: DataFrame, classes: DataFrame, names: Sequence[str], label: str = "label_id") -> DataFrame:
+    """Confusion matrix over ``classes`` (``class_id``) and accuracy of each classifier in ``names``.
+
+    ``predictions`` holds ``classifier``, the actual ``label`` and ``prediction``; accuracy is null without any.
+    """
+    matrices = [confusion_matrix(predictions.where(F.col("classifier") == name), classes, label).withColumn("classifier", F.lit(name)) for name in names]
+    own = Window.partitionBy("classifier")
+    right = F.sum(F.when(F.col("label_id") == F.col("prediction"), F.col("n")).otherwise(0)).over(own)
+    return reduce(DataFrame.unionByName, matrices).select(
+        "classifier", "label_id", "prediction", "n", F.try_divide(right.cast("double"), F.sum("n").over(own)).alias("accuracy")
+    )
+
+
+def evaluate_word_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the saved naive Bayes, tree and forest tell the test images apart by their visual words."""
+    found = classify_with_saved_models(spark, data_dir).persist()
+    used = word_histograms(spark, data_dir).where(F.col("n_descriptors") > 0)
+    predictions = found.withColumnRenamed("loaded", "prediction")
+    return evaluate_classifiers(predictions, used.select(F.col("label_id").alias("class_id")), WORD_CLASSIFIERS)
 
 
 FOREST_GRID = [
@@ -287,44 +337,35 @@ def tune_random_forest(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
-    parallelism: int = 16,
     rows_per_partition: int = 50_000,
     grid: list[tuple[int, str, str, int]] | None = None,
 ) -> DataFrame:
     """Test error of every forest setting on word histograms, the best marked
-    ``chosen`` (lowest error, then lowest grid position) and refitted.
+    ``chosen`` (lowest error, then lowest grid position).
 
-    Settings are fitted concurrently from a thread pool (Spark runs their jobs
-    side by side) and scored with the forest's standard prediction, a single
-    transform per setting.
+    The chosen setting is fitted again on the training rows and saved in ``model_dir``, by default a new folder in the
+    shared one.  Settings that differ in their number of trees or depth only share one fit.
     """
+    grid = grid or FOREST_GRID
     h = word_histograms(spark, data_dir).where(F.col("n_descriptors") > 0)
     # One histogram row per image: size the partitions by row count so that
-    # hundreds of small fits are not dominated by near-empty tasks.
-    n_rows = h.count()
-    h = h.repartition(max(1, math.ceil(n_rows / rows_per_partition))).persist()
+    # small fits are not dominated by near-empty tasks.
+    h = h.repartition(max(1, math.ceil(h.count() / rows_per_partition))).persist()
     train = h.where(F.col("split") == "train")
     test = h.where(F.col("split") == "test")
+    trees, deepest = max(g[0] for g in grid), max(g[3] for g in grid)
+
+    def fit(num_trees: int, subset: str, impurity: str, depth: int) -> TreeClassifier:
+        return fit_forest(train, num_trees=num_trees, subset=subset, impurity=impurity, max_depth=depth, max_bins=100, seed=1)
 
-    def run(item):
-        pos, (trees, subset, impurity, depth) = item
-        model = fit_forest(train, num_trees=trees, subset=subset, impurity=impurity, max_depth=depth,
-                           max_bins=100, seed=pos)
-        preds = tree_predict(model, test, keep=["label_id"])
-        err = preds.agg(F.avg((F.col("prediction") != F.col("label_id")).cast("double"))).first()[0]
-        return (pos, trees, subset, impurity, depth, float(err) if err is not None else None)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, enumerate(grid or FOREST_GRID)))
-    best = min((r for r in results if r[5] is not None), key=lambda r: (r[5], r[0]), default=None)
-    rows = [(*r, best is not None and r[0] == best[0]) for r in results]
-    if model_dir and best is not None:
-        _, trees, subset, impurity, depth, _ = best
-        fit_forest(train, num_trees=trees, subset=subset, impurity=impurity, max_depth=depth,
-                   max_bins=100, seed=best[0]).save(model_dir)
+    errors = {kind: errors_by_size(fit(trees, *kind, deepest), test, deepest) for kind in dict.fromkeys(g[1:3] for g in grid)}
+    rows = [(k, *g, None if errors[g[1:3]] is None else float(errors[g[1:3]][g[0] - 1, g[3]])) for k, g in enumerate(grid)]
+    best = min((r for r in rows if r[5] is not None), key=lambda r: (r[5], r[0]), default=None)
+    if best is not None:
+        _save_classifier(spark, fit(*best[1:5]), model_dir or fresh_dir(spark, "forest"))
     h.unpersist()
     return spark.createDataFrame(
-        rows,
+        [(*r, r == best) for r in rows],
         "grid_pos int, num_trees int, subset string, impurity string, max_depth int, error double, chosen boolean",
     )
 

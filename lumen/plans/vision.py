@@ -7,7 +7,7 @@ import hashlib
 import json
 import uuid
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
@@ -20,7 +20,8 @@ from lumen.operators.aggregates import accuracy, confusion_matrix
 from lumen.operators.augment import augment
 from lumen.operators.images import decoded
 from lumen.operators.keypoints import dense_keypoints, extract
-from lumen.operators.models import fit_forest, fit_naive_bayes, fit_tree, linear_scores, naive_bayes_head, predict_class, tree_predict
+from lumen.operators.model_store import classify, load_model, save_model
+from lumen.operators.models import fit_forest, fit_naive_bayes, fit_tree, naive_bayes_head, tree_predict
 from lumen.operators.nearest import assign_words, collect_centers
 from lumen.operators.partitioning import spread
 from lumen.plans.corpus import labelled_corpus
@@ -83,9 +84,8 @@ def classify_by_words(
     train = hist.where(F.col("split") == "training")
     test = hist.where(F.col("split") == "testing")
     if classifier == "bayes":
-        fitted = fit_naive_bayes(train)
-        head = naive_bayes_head(fitted)
-        pred = test.select("file_name", predict_class(head, linear_scores(head, F.col("features"))).alias("prediction"))
+        fitted = naive_bayes_head(fit_naive_bayes(train))
+        pred = classify(fitted, test, ["file_name"])
     elif classifier == "tree":
         fitted = fit_tree(train, max_depth=5, max_bins=32)
         pred = tree_predict(fitted, test, keep=["file_name"])
@@ -94,11 +94,8 @@ def classify_by_words(
         pred = tree_predict(fitted, test, keep=["file_name"])
     if model_dir:
         vocab.write.parquet(f"{model_dir}/vocabulary")
-        spark.createDataFrame(list(enumerate(indexer.labels)), "class_id int, label string").write.parquet(f"{model_dir}/labels")
-        if classifier == "bayes":
-            fitted.write.parquet(f"{model_dir}/classifier")
-        else:
-            fitted.save(f"{model_dir}/classifier")
+        labels = spark.createDataFrame(list(enumerate(indexer.labels)), "class_id int, label string")
+        save_model(spark, fitted, labels, f"{model_dir}/classifier", version="1")
     back = IndexToString(inputCol="_p", outputCol="prediction", labels=indexer.labels)
     pred = back.transform(pred.withColumn("_p", F.col("prediction").cast("double")).drop("prediction"))
     return pred.join(photos.select(F.col("path").alias("file_name"), "label"), "file_name").select(
@@ -110,7 +107,7 @@ def run_classify_by_words(spark: SparkSession, data_dir: str, out_dir: str, clas
     """Save the model, the predictions and their confusion matrix by class name; report accuracy."""
     classify_by_words(spark, data_dir, classifier, k, model_dir=f"{out_dir}/model").write.parquet(f"{out_dir}/predictions")
     predictions = spark.read.parquet(f"{out_dir}/predictions")
-    classes = spark.read.parquet(f"{out_dir}/model/labels").select(F.col("label").alias("class_id"))
+    classes = load_model(spark, f"{out_dir}/model/classifier").labels.select(F.col("label").alias("class_id"))
     matrix = confusion_matrix(predictions, classes, label="label")
     matrix.withColumnRenamed("label_id", "label").write.parquet(f"{out_dir}/confusion")
     return accuracy(predictions, label="label").first().asDict()
@@ -126,32 +123,18 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str, version: str = "1"
     model = LogisticRegression(family="multinomial", regParam=0.0, maxIter=100, tol=1e-9).fit(train)
     root = fresh_dir(spark, "model-store")
     save_model(spark, model, labels_of(spark, data_dir, DIGIT_MODEL), root, version)
-    loaded, labels, meta = load_model(spark, root)
+    stored = load_model(spark, root)
     test = d.where(F.col("split") == "testing").select("path", array_to_vector("x").alias("features"))
     a = model.setPredictionCol("p1").transform(test).select("path", "features", F.col("p1").cast("int").alias("prediction"))
-    b = loaded.setPredictionCol("p2").transform(a).select(
+    b = stored.model.setPredictionCol("p2").transform(a).select(
         "path", "prediction", F.col("p2").cast("int").alias("reloaded_prediction")
     )
-    names = labels.select(F.col("class_id").alias("prediction"), F.col("label").alias("predicted_label"))
+    names = stored.labels.select(F.col("class_id").alias("prediction"), F.col("label").alias("predicted_label"))
     return b.join(names, "prediction", "left").select(
-        "path", "prediction", "reloaded_prediction", "predicted_label", F.lit(meta["version"]).alias("version")
+        "path", "prediction", "reloaded_prediction", "predicted_label", F.lit(stored.version).alias("version")
     )
 
 
-def save_model(spark: SparkSession, model, labels: DataFrame, root: str, version: str) -> None:
-    """Save a ``pyspark.ml`` model with its label list (id order) and version."""
-    model.save(f"{root}/model")
-    labels.select("class_id", "label").write.parquet(f"{root}/labels")
-    spark.createDataFrame([(version, type(model).__name__)], "version string, kind string").write.json(f"{root}/meta")
-
-
-def load_model(spark: SparkSession, root: str):
-    meta = spark.read.json(f"{root}/meta").first().asDict()
-    if meta["kind"] != "LogisticRegressionModel":
-        raise ValueError(f"unsupported model kind {meta['kind']}")
-    return LogisticRegressionModel.load(f"{root}/model"), spark.read.parquet(f"{root}/labels"), meta
-
-
 # ---------------------------------------------------------------- reusable stages
 
 def fingerprint(name: str, params: dict) -> str:
