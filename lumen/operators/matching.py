@@ -7,14 +7,15 @@
 * ``match_pairs`` brings the two frames of every pair together (one group per
   pair, bounded by two frames' keypoints) and runs an exact two-nearest-
   neighbour search with the distance-ratio test in NumPy.
-* ``match_templates`` keeps the reference objects' keypoints (a small, fixed
-  set whose size is checked) in every task and scores frame keypoints in
-  Arrow batches without any shuffle of the keypoint table.
+* ``match_templates`` scores frame keypoints in Arrow batches, without any
+  shuffle of the keypoint table.  Tasks read the reference objects' keypoints
+  in blocks from a file that each executor has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumen.operators.partitioning import spread
+from lumen.operators.shared_rows import SharedRows, share_rows
 
-MAX_TEMPLATE_VALUES = 20_000_000
 _CHUNK = 128
 
 # Ratio test on squared distances: d1 < 0.8 · d2 on distances is
@@ -72,9 +73,10 @@ def two_nearest(targets: np.ndarray, models: np.ndarray) -> tuple[np.ndarray, np
     nearest = np.zeros(len(targets), dtype=np.int64)
     d1, d2 = np.full(len(targets), np.inf), np.full(len(targets), np.inf)
     for m in range(0, len(models), _CHUNK):
+        block = np.asarray(models[m : m + _CHUNK])
         for s in range(0, len(targets), _CHUNK):
             part = slice(s, s + _CHUNK)
-            d = _sq_dist(targets[part], models[m : m + _CHUNK])
+            d = _sq_dist(targets[part], block)
             rows, k = np.arange(len(d)), np.argmin(d, axis=1)
             low = d[rows, k]
             d[rows, k] = np.inf
@@ -192,19 +194,31 @@ def match_pairs(keypoints: DataFrame, pairs: DataFrame, bucket: int = 16) -> Dat
     return routed.groupBy("video_id", "_bucket").applyInPandas(run, MATCH_SCHEMA)
 
 
-def collect_templates(templates: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Template keypoints by template id: ``(kp_ids, descriptors)``; size-checked."""
+@dataclass(frozen=True)
+class Templates:
+    """Keypoints of reference objects for use in tasks: which of the shared rows belong to each template id."""
+
+    rows: SharedRows
+    ranges: dict[int, tuple[int, int]]
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(sorted(self.ranges))
+
+    def __getitem__(self, template_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions (x, y) and descriptors, in order of ``kp_id``."""
+        own = self.rows.values[slice(*self.ranges[template_id])]
+        return own[:, :2], own[:, 2:]
+
+
+def share_templates(templates: DataFrame) -> Templates:
+    """The keypoints of all templates; exact copies count once."""
     t = templates.dropDuplicates(["template_id", "kp_id"])
-    stats = t.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("descriptor")).alias("d")).first()
-    if (stats["n"] or 0) * (stats["d"] or 0) > MAX_TEMPLATE_VALUES:
-        raise ValueError("template keypoint set is too large to send to every task")
-    out: dict[int, list] = {}
-    for r in t.select("template_id", "kp_id", "descriptor").orderBy("template_id", "kp_id").collect():
-        out.setdefault(int(r[0]), []).append((int(r[1]), r[2]))
-    return {
-        k: (np.asarray([i for i, _ in v], dtype=np.int32), np.asarray([d for _, d in v], dtype=np.float64))
-        for k, v in out.items()
-    }
+    with_place = t.select("template_id", "kp_id", F.concat(F.array("x", "y"), F.col("descriptor").cast("array<double>")).alias("v"))
+    ranges, end = {}, 0
+    for row in t.groupBy("template_id").count().orderBy("template_id").collect():
+        ranges[int(row[0])] = (end, end + row[1])
+        end += row[1]
+    return Templates(share_rows(with_place, "v", ["template_id", "kp_id"]), ranges)
 
 
 MATCHED_SCHEMA = T.StructType(
@@ -217,10 +231,10 @@ MATCHED_SCHEMA = T.StructType(
 )
 
 
-def template_matched_keypoints(keypoints: DataFrame, templates: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def template_matched_keypoints(keypoints: DataFrame, templates: Templates) -> DataFrame:
     """``video_id, frame_no, template_id, kp_id`` of every frame keypoint row that
     passes the ratio test against a template (a narrow map over the scan)."""
-    ids = sorted(templates)
+    ids = list(templates)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -241,7 +255,7 @@ def template_matched_keypoints(keypoints: DataFrame, templates: dict[int, tuple[
     return spread(keypoints.select("video_id", "frame_no", "kp_id", "descriptor")).mapInPandas(run, MATCHED_SCHEMA)
 
 
-def match_templates(keypoints: DataFrame, templates: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def match_templates(keypoints: DataFrame, templates: Templates) -> DataFrame:
     """``video_id, frame_no, template_id, n_matches`` for every frame and template, zeros included.
 
     Matching runs on the raw keypoint rows; exact copies are removed afterwards
@@ -254,7 +268,7 @@ def match_templates(keypoints: DataFrame, templates: dict[int, tuple[np.ndarray,
         .groupBy("video_id", "frame_no", "template_id")
         .agg(F.count(F.lit(1)).alias("n_matches"))
     )
-    ids = F.array(*[F.lit(int(t)) for t in sorted(templates)])
+    ids = F.array(*[F.lit(int(t)) for t in templates])
     grid = keypoints.select("video_id", "frame_no").distinct().select(
         "video_id", "frame_no", F.explode(ids).alias("template_id")
     )

@@ -1,9 +1,9 @@
 """Nearest visual word for every descriptor.
 
-The vocabulary is small and bounded (k centres of d values, checked below),
-so it travels with the task closure and each executor scores whole Arrow
-batches of descriptors against it with NumPy.  The descriptor table is never
-shuffled: this is a narrow map over the scan.
+Tasks read the vocabulary in blocks from a file that each executor has (see
+:mod:`lumen.operators.shared_rows`) and score whole Arrow batches of
+descriptors against it with NumPy.  The descriptor table is never shuffled:
+this is a narrow map over the scan.
 """
 
 from __future__ import annotations
@@ -17,26 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumen.operators.partitioning import spread
+from lumen.operators.shared_rows import SharedRows, share_rows
 
-MAX_VOCAB_VALUES = 20_000_000
 _CHUNK = 64
+_BLOCK = 4096
 
 
-def collect_centers(vocab: DataFrame, k_col: str = "word", c_col: str = "center") -> np.ndarray:
-    """The vocabulary as a dense ``k x d`` matrix, row i = word i.
-
-    Refuses vocabularies above ``MAX_VOCAB_VALUES`` values; the matrix is sent
-    to every task, so its size must stay bounded whatever the data size.
-    """
-    stats = vocab.agg(F.count(F.lit(1)).alias("k"), F.max(F.size(c_col)).alias("d")).first()
-    k, d = stats["k"], stats["d"] or 0
-    if k * d > MAX_VOCAB_VALUES:
-        raise ValueError(f"vocabulary of {k} x {d} values is too large to send to tasks")
-    rows = vocab.orderBy(k_col).select(k_col, c_col).collect()
-    ids = [r[0] for r in rows]
-    if ids != list(range(len(ids))):
+def share_centers(vocab: DataFrame, k_col: str = "word", c_col: str = "center") -> SharedRows:
+    """The vocabulary for use in tasks; row i is word i."""
+    words = vocab.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(k_col).alias("k"), F.min(k_col).alias("low"), F.max(k_col).alias("high")).first()
+    if words.n and (words.k, words.low, words.high) != (words.n, 0, words.n - 1):
         raise ValueError("vocabulary words must be 0..k-1")
-    return np.asarray([r[1] for r in rows], dtype=np.float64)
+    return share_rows(vocab, c_col, [k_col])
 
 
 def _exact_dist2(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -69,9 +61,19 @@ def nearest_approx(x: np.ndarray, centers: np.ndarray, candidates: int = 4) -> t
     return short[np.arange(len(best)), best], d2[np.arange(len(best)), best]
 
 
+def nearest_in_blocks(x: np.ndarray, centers: np.ndarray, search=nearest_exact) -> tuple[np.ndarray, np.ndarray]:
+    """What ``search`` finds among all ``centers``, of which only one block is in memory at a time."""
+    nearest, best = np.zeros(len(x), np.int64), np.full(len(x), np.inf)
+    for start in range(0, len(centers), _BLOCK):
+        idx, d2 = search(x, np.asarray(centers[start : start + _BLOCK]))
+        closer = d2 < best
+        nearest[closer], best[closer] = start + idx[closer], d2[closer]
+    return nearest, best
+
+
 def assign_words(
     df: DataFrame,
-    centers: np.ndarray,
+    centers: SharedRows,
     keep: Sequence[str],
     features: str = "features",
     approximate: bool = False,
@@ -82,17 +84,15 @@ def assign_words(
         [*fields, T.StructField("word", T.IntegerType()), T.StructField("dist2", T.DoubleType())]
     )
     keep = list(keep)
-    centers = np.ascontiguousarray(centers, dtype=np.float64)
+    search = nearest_approx if approximate else nearest_exact
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        values = centers.values
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.stack(pdf[features].to_numpy()).astype(np.float64)
-            if approximate:
-                idx, d2 = nearest_approx(x, centers)
-            else:
-                idx, d2 = nearest_exact(x, centers)
+            idx, d2 = nearest_in_blocks(x, values, search)
             out = pdf[keep].copy()
             out["word"] = idx.astype(np.int32)
             out["dist2"] = d2

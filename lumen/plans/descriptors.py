@@ -32,7 +32,7 @@ from lumen.operators.models import (
     predict_class,
     tree_predict,
 )
-from lumen.operators.nearest import assign_words as assign_nearest, collect_centers
+from lumen.operators.nearest import assign_words as assign_nearest, share_centers
 from lumen.operators.partitioning import spread
 from lumen.operators.votes import majority, vote_counts, vote_shares as shares
 from lumen.session import fresh_dir, read_table
@@ -111,7 +111,7 @@ def run_write_descriptor_files(spark: SparkSession, data_dir: str, out_dir: str)
 
 
 def _assigned(spark: SparkSession, data_dir: str, approximate: bool, keep=("file_name", "line_no")) -> DataFrame:
-    centers = collect_centers(read_vocabulary(spark, data_dir))
+    centers = share_centers(read_vocabulary(spark, data_dir))
     d = parse_labeled_descriptors(spark, data_dir)
     return assign_nearest(d, centers, keep=list(keep), approximate=approximate)
 

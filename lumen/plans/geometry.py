@@ -27,12 +27,13 @@ from pyspark.sql import types as T
 
 from lumen.operators.geometry import condition_number, is_convex, project, ransac, seed_of
 from lumen.operators.matching import (
-    MAX_TEMPLATE_VALUES,
+    Templates,
     consecutive_pairs,
     empty_frame,
     per_consecutive_pair,
     ratio_ok,
     route_to_frame_buckets,
+    share_templates,
     two_nearest,
 )
 from lumen.operators.partitioning import spread
@@ -104,20 +105,6 @@ def template_info(templates: DataFrame) -> DataFrame:
     return templates.select("template_id", "label_id", "label", "width", "height").dropDuplicates(["template_id"])
 
 
-def _template_arrays(templates: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    t = templates.dropDuplicates(["template_id", "kp_id"])
-    stats = t.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("descriptor")).alias("d")).first()
-    if (stats["n"] or 0) * (stats["d"] or 0) > MAX_TEMPLATE_VALUES:
-        raise ValueError("template keypoint set is too large to send to every task")
-    out: dict[int, list] = {}
-    for r in t.select("template_id", "x", "y", "descriptor").orderBy("template_id", "kp_id").collect():
-        out.setdefault(int(r[0]), []).append(((r[1], r[2]), r[3]))
-    return {
-        k: (np.asarray([p for p, _ in v], dtype=np.float64), np.asarray([d for _, d in v], dtype=np.float64))
-        for k, v in out.items()
-    }
-
-
 _TEMPLATE_MATCH = T.StructType(
     [
         T.StructField("video_id", T.StringType()),
@@ -132,9 +119,9 @@ _TEMPLATE_MATCH = T.StructType(
 )
 
 
-def template_matches(keypoints: DataFrame, templates: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def template_matches(keypoints: DataFrame, templates: Templates) -> DataFrame:
     """Ratio-test matches of frame keypoints to template keypoints with both positions."""
-    ids = sorted(templates)
+    ids = list(templates)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -186,13 +173,18 @@ def _fit_frame(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def homography_fits(keypoints: DataFrame, templates: DataFrame) -> DataFrame:
-    arrays = _template_arrays(templates)
-    matches = template_matches(keypoints, arrays)
-    return matches.groupBy("video_id", "frame_no", "template_id").applyInPandas(_fit_frame, _FRAME_FIT)
+    """One row for each frame and reference object; those without matches have counts of 0 and no map."""
+    shared = share_templates(templates)
+    keys = ["video_id", "frame_no", "template_id"]
+    fits = template_matches(keypoints, shared).groupBy(*keys).applyInPandas(_fit_frame, _FRAME_FIT)
+    ids = F.array(*[F.lit(t) for t in shared]).cast("array<int>")
+    grid = keypoints.select("video_id", "frame_no").distinct().withColumn("template_id", F.explode(ids))
+    none = {"n_matches": 0, "n_inliers": 0, "reached": False}
+    return grid.join(fits, keys, "left").fillna(none).select(*[f.name for f in _FRAME_FIT.fields])
 
 
 def verify_homography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Projective map and inlier count for each frame and reference object with matches."""
+    """Projective map and inlier count for each frame and reference object."""
     kp = read_table(spark, data_dir, "frame_keypoints")
     fits = homography_fits(kp, read_table(spark, data_dir, "template_keypoints"))
     return fits.select("video_id", "frame_no", "template_id", "n_matches", "n_inliers", "h")
@@ -221,8 +213,7 @@ def _outline(h: pd.Series, width: pd.Series, height: pd.Series) -> pd.DataFrame:
         if not np.all(np.isfinite(q)):
             rows.append((condition_number(m), False, None))
             continue
-        quad = np.trunc(q).astype(np.int64)
-        rows.append((condition_number(m), bool(is_convex(quad)), quad.tolist()))
+        rows.append((condition_number(m), bool(is_convex(q)), np.trunc(q).astype(np.int64).tolist()))
     return pd.DataFrame(rows, columns=["cond", "convex", "quad"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumen.operators.matching import (
-    collect_templates,
+    share_templates,
     consecutive_pairs,
     match_pairs,
     match_templates,
@@ -67,7 +67,7 @@ def key_frames_by_match_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_frames_to_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frame keypoints matching each reference object's keypoints, per frame."""
-    templates = collect_templates(read_table(spark, data_dir, "template_keypoints"))
+    templates = share_templates(read_table(spark, data_dir, "template_keypoints"))
     return match_templates(_keypoints(spark, data_dir), templates)
 
 

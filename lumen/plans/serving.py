@@ -99,10 +99,8 @@ def answer_requests(requests: DataFrame, head: LinearHead, labels: DataFrame) ->
 
 
 def earliest_per_request(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``: the one received first (a partial aggregate)."""
-    return requests.groupBy("request_id").agg(
-        F.min_by(F.struct("received_at", "body"), F.col("received_at")).alias("_r")
-    ).select("request_id", "_r.received_at", "_r.body")
+    """One row per ``request_id``: the one received first, the smallest body on a tie (a partial aggregate)."""
+    return requests.groupBy("request_id").agg(F.min(F.struct("received_at", "body")).alias("_r")).select("request_id", "_r.received_at", "_r.body")
 
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,11 +156,9 @@ def unpack_camera_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_frames(frames: DataFrame) -> DataFrame:
-    """One row per (device, sequence): the earliest captured copy."""
-    cols = [c for c in frames.columns if c not in ("device_id", "frame_seq")]
-    return frames.groupBy("device_id", "frame_seq").agg(
-        F.min_by(F.struct(*cols), F.col("captured_at")).alias("_f")
-    ).select("device_id", "frame_seq", "_f.*")
+    """One row per (device, sequence): the earliest captured copy, the smallest in its other columns on a tie."""
+    cols = ["captured_at", *(c for c in frames.columns if c not in ("device_id", "frame_seq", "captured_at"))]
+    return frames.groupBy("device_id", "frame_seq").agg(F.min(F.struct(*cols)).alias("_f")).select("device_id", "frame_seq", "_f.*")
 
 
 def byte_scores(data: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumen.operators.matching import collect_templates
+from lumen.operators.matching import share_templates
 from lumen.plans.matching import FIRST_DETECTIONS_SQL
 from lumen.plans.digits import labels_of
 from lumen.plans.serving import CAMERA_MODEL, DIGIT_MODEL, camera_head, digit_head
@@ -56,7 +56,7 @@ def classify_camera_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_first_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """First eleven accepted frames per video and reference object, from a keypoint stream."""
-    templates = collect_templates(read_table(spark, data_dir, "template_keypoints"))
+    templates = share_templates(read_table(spark, data_dir, "template_keypoints"))
     schema = read_table(spark, data_dir, "frame_keypoints").schema
     stream = read_stream(spark, table_source(data_dir, "frame_keypoints"), schema)
     detections = first_detections_stream(stream, templates)

@@ -22,7 +22,7 @@ from lumen.operators.images import decoded
 from lumen.operators.keypoints import dense_keypoints, extract
 from lumen.operators.model_store import classify, load_model, save_model
 from lumen.operators.models import fit_forest, fit_naive_bayes, fit_tree, naive_bayes_head, tree_predict
-from lumen.operators.nearest import assign_words, collect_centers
+from lumen.operators.nearest import assign_words, share_centers
 from lumen.operators.partitioning import spread
 from lumen.plans.corpus import labelled_corpus
 from lumen.plans.descriptors import histograms_from_words
@@ -72,7 +72,7 @@ def classify_by_words(
     vocab = spark.createDataFrame(
         [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())], "word int, center array<double>"
     )
-    centers = collect_centers(vocab)
+    centers = share_centers(vocab)
     indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc").fit(photos)
     ids = indexer.transform(photos.select("path", "label", "split")).select("path", "split", F.col("y").cast("int").alias("label_id"))
     words = assign_words(kp.join(ids.select("path", "label_id"), "path").withColumnRenamed("path", "file_name"),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lumen.operators.matching import template_matched_keypoints
+from lumen.operators.matching import Templates, template_matched_keypoints
 from lumen.operators.models import LinearHead
 from lumen.plans.serving import answer_requests, classify_frames
 
@@ -79,7 +79,7 @@ DETECTION_SCHEMA = T.StructType(
 
 def first_detections_stream(
     keypoints: DataFrame,
-    templates: dict[int, tuple[np.ndarray, np.ndarray]],
+    templates: Templates,
     n: int = 11,
     min_matches: int = 4,
 ) -> DataFrame:

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lumen.operators.matching import collect_templates
+from lumen.operators.matching import share_templates
 from lumen.plans import matching, serving, streams
 from lumen.plans.digits import labels_of
 from lumen.streaming.jobs import first_detections_stream, latest_detections, read_stream, run_to_parquet, serve_requests
@@ -70,7 +70,7 @@ def test_detection_stream_restart_in_frame_order(spark, scratch):
     landing = os.path.join(scratch, "kp")
     cut = kp.agg(F.percentile_approx("frame_no", 0.5)).first()[0]
     kp.where(F.col("frame_no") <= cut).coalesce(1).write.parquet(f"{landing}/b=1")
-    templates = collect_templates(spark.read.parquet(f"{d}/template_keypoints.parquet"))
+    templates = share_templates(spark.read.parquet(f"{d}/template_keypoints.parquet"))
     sink, cp = f"{scratch}/sink", f"{scratch}/cp"
 
     def run():
@@ -91,7 +91,7 @@ def test_frames_split_between_micro_batches(spark, scratch):
     size = len(rows) // 7 + 1
     for k in range(7):
         spark.createDataFrame(rows[k * size : (k + 1) * size], kp.schema).coalesce(1).write.parquet(f"{scratch}/cut/b={k}")
-    templates = collect_templates(spark.read.parquet(f"{d}/template_keypoints.parquet"))
+    templates = share_templates(spark.read.parquet(f"{d}/template_keypoints.parquet"))
     for k in range(7):
         stream = read_stream(spark, f"{scratch}/cut/b=[0-{k}]/*.parquet", kp.schema)
         run_to_parquet(first_detections_stream(stream, templates), f"{scratch}/cut-sink", f"{scratch}/cut-cp")
