@@ -29,3 +29,14 @@ def test_cnn_quality(spark):
     assert rows
     acc = sum(r.prediction == r.label_id for r in rows) / len(rows)
     assert acc >= 0.85, acc
+
+
+def test_batches_deal_every_row_once_a_pass(spark):
+    rows = spark.range(1000).selectExpr("cast(id as string) path", "array(cast(id as float)) x", "cast(id % 10 as int) y")
+    path, parts = convnet.save_batches(rows, steps=25, batch_size=100, seed=1, key="path", rows_per_task=40)
+    saved = spark.read.parquet(path).toPandas()
+    assert parts == 3 and set(saved.step) == set(range(25))
+    whole = saved[saved.step < 20].groupby(saved.x.str[0]).size()
+    assert len(whole) == 1000 and (whole == 2).all()
+    assert saved.groupby("step").size().between(60, 140).all()
+    assert convnet.save_batches(rows.limit(0), 5, 100, 1, "path", 40)[1] == 3
