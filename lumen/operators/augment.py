@@ -19,29 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def resize_bilinear(px: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
-    """Bilinear resize with pixel-centre sampling (edges clamped)."""
-    h, w = px.shape[:2]
-    rows = np.clip((np.arange(out_h) + 0.5) * h / out_h - 0.5, 0, h - 1)
-    cols = np.clip((np.arange(out_w) + 0.5) * w / out_w - 0.5, 0, w - 1)
-    r0 = np.floor(rows).astype(int)
-    c0 = np.floor(cols).astype(int)
-    r1 = np.minimum(r0 + 1, h - 1)
-    c1 = np.minimum(c0 + 1, w - 1)
-    fr = (rows - r0)[:, None, None]
-    fc = (cols - c0)[None, :, None]
-    a = px.astype(np.float64)
-    top = a[r0][:, c0] * (1 - fc) + a[r0][:, c1] * fc
-    bottom = a[r1][:, c0] * (1 - fc) + a[r1][:, c1] * fc
-    return top * (1 - fr) + bottom * fr
+from lumen.operators.images import resize_array
 
 
 def distort(px: np.ndarray, rng: np.random.Generator, size: int, crop: float, scale: float,
             brightness: float, flip: bool) -> np.ndarray:
     s = (1 + crop / 100.0) * rng.uniform(1.0, 1.0 + scale / 100.0)
     side = max(size, int(size * s))
-    big = resize_bilinear(px, side, side)
+    big = resize_array(px, side, side)
     oy = int(rng.integers(0, side - size + 1))
     ox = int(rng.integers(0, side - size + 1))
     out = big[oy : oy + size, ox : ox + size]

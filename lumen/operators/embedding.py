@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lumen.operators.augment import resize_bilinear
-from lumen.operators.images import gray_of
+from lumen.operators.images import gray_of, resize_array
 
 _SESSIONS: dict[str, object] = {}
 
@@ -48,26 +47,31 @@ def to_input(px: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
         img = gray_of(px)[:, :, None]
     else:
         img = px[:, :, [2, 1, 0]] if px.shape[2] >= 3 else np.repeat(px, 3, axis=2)
-    return (resize_bilinear(img, h, w) / 255.0).astype(np.float32)
+    return (resize_array(img, h, w) / 255.0).astype(np.float32)
 
 
-def embed(images: DataFrame, network) -> DataFrame:
-    """``path, model_id, embedding`` for decoded images (``path, height, width,
-    n_channels, data``)."""
+def _embedded(images: DataFrame, network, pixels: str, array_of) -> DataFrame:
     shape = tuple(network.input_shape)
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def run(h: pd.Series, w: pd.Series, c: pd.Series, data: pd.Series) -> pd.Series:
-        batch = np.stack(
-            [to_input(np.frombuffer(d, dtype=np.uint8).reshape(int(a), int(b), int(k)), shape)
-             for a, b, k, d in zip(h, w, c, data)]
-        ) if len(data) else np.zeros((0, *shape), dtype=np.float32)
-        out = network(batch) if len(batch) else np.zeros((0, 1))
-        return pd.Series(list(np.asarray(out, dtype=np.float32)), dtype=object)
-
-    return images.select(
-        "path", F.lit(network.model_id).alias("model_id"), run("height", "width", "n_channels", "data").alias("embedding")
-    )
+        if len(h) == 0:
+            return pd.Series([], dtype=object)
+        batch = np.stack([to_input(array_of(dd).reshape(int(hh), int(ww), int(cc)), shape) for hh, ww, cc, dd in zip(h, w, c, data)])
+        return pd.Series(list(np.asarray(network(batch), dtype=np.float32)), dtype=object)
+
+    return images.select("path", F.lit(network.model_id).alias("model_id"), run("height", "width", "n_channels", pixels).alias("embedding"))
+
+
+def embed(images: DataFrame, network) -> DataFrame:
+    """``path, model_id, embedding`` for decoded images (``path, height, width,
+    n_channels, data``)."""
+    return _embedded(images, network, "data", lambda data: np.frombuffer(data, dtype=np.uint8))
+
+
+def embed_pixels(images: DataFrame, network) -> DataFrame:
+    """The same for images whose samples are numbers (``pixels``), such as distorted copies."""
+    return _embedded(images, network, "pixels", np.asarray)
 
 
 def upsert_cache(cache: DataFrame, fresh: DataFrame) -> DataFrame:

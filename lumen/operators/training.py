@@ -64,7 +64,8 @@ def _partials(df: DataFrame, w: np.ndarray, b: np.ndarray, with_grad: bool) -> D
 
 
 def _reduce(partials: DataFrame) -> tuple[np.ndarray, float, float, float]:
-    row = partials.agg(
+    # Grouped, so that there is no sum to form without rows.
+    row = partials.groupBy(F.lit("all")).agg(
         Summarizer.sum(array_to_vector("g")).alias("g"),
         F.sum("loss").alias("loss"),
         F.sum("correct").alias("correct"),
