@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.text import Words, mix, pieces, saved, sequence_keys
+from lumen.llm.text import Words, mix, pieces, saved, sequence_keys, utf8
 from lumen.session import read_table, ship_package
 
 SUPPORT = 30
@@ -25,8 +25,10 @@ GAPS[[0x20, 0x09]] = True
 FILTER_BITS = 1 << 27
 PIECE_BYTES = 1 << 19
 BUFFERED_KEYS = 1 << 20
-BATCH_KEYS = 1 << 17
+FEWEST_BITS = 10
+BUCKET_KEYS = 1 << 20
 BUFFERED_PHRASES = 200_000
+COUNTS = "bucket bigint, keys binary, many binary"
 
 
 class Phrases:
@@ -80,36 +82,51 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
             yield own, Phrases(texts, own.column("lang_key").to_numpy().view(np.uint64))
 
 
-def _counted(runs: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """How often each key occurs, added up over many runs of keys."""
+def _counted(runs: Iterator[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
+    """How often each key occurs, added up over many runs of keys. Keys that agree in their first ``bits`` form a row."""
     waiting, size = [], 0
 
-    def packed() -> Iterator[pa.RecordBatch]:
+    def packed() -> pa.RecordBatch:
         keys = np.concatenate(waiting)
         waiting.clear()
         keys.sort()
         first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)])
-        for low in range(0, len(first), BATCH_KEYS):
-            own = first[low : low + BATCH_KEYS + 1]
-            many = np.diff(own if len(own) > BATCH_KEYS else np.append(own, len(keys)))
-            yield pa.record_batch([pa.array(keys[own[: len(many)]].view(np.int64)), pa.array(many)], ["key", "many"])
+        many = np.diff(first, append=len(keys)).astype("<u4")
+        keys = keys[first]
+        bucket = (keys >> np.uint64(64 - bits)).astype(np.int64)
+        start = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))[: len(keys)])
+        ends = np.append(start, len(keys))
+        binary = lambda values: pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+        return pa.record_batch([pa.array(bucket[start]), binary(keys), binary(many)], ["bucket", "keys", "many"])
 
     for keys in runs:
         waiting.append(keys)
         size += len(keys)
         if size > BUFFERED_KEYS:
-            yield from packed()
+            yield packed()
             size = 0
-    if waiting:
-        yield from packed()
+    if size:
+        yield packed()
+
+
+def _frequent(bucket: pa.Table, support: int) -> pa.Table:
+    """The keys of a bucket that reach their part of ``support`` in a shard."""
+    keys, many = (utf8(bucket.column(name).combine_chunks())[0].view(kind) for name, kind in (("keys", np.uint64), ("many", "<u4")))
+    shard = np.repeat(bucket.column("shard").to_numpy(), [len(k.as_buffer()) // 8 for k in bucket.column("keys")])
+    found = []
+    for own in (np.flatnonzero(shard == s) for s in np.unique(shard)):
+        own = own[np.argsort(keys[own])]
+        first = np.flatnonzero(np.concatenate(([True], np.diff(keys[own]) > 0)))
+        found.append(keys[own[first]][np.add.reduceat(many[own].astype(np.int64), first) * SHARDS >= support])
+    return pa.table({"key": np.unique(np.concatenate(found)).view(np.int64)})
 
 
-def short_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def short_phrases(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Counts of all words and pairs."""
-    return _counted(phrases.keys(length)[0] for _, phrases in _phrases(batches) for length in (1, 2))
+    return _counted((phrases.keys(length)[0] for _, phrases in _phrases(batches) for length in (1, 2)), bits)
 
 
-def long_phrases(batches: Iterator[pa.RecordBatch], pairs: KeyFilter) -> Iterator[pa.RecordBatch]:
+def long_phrases(batches: Iterator[pa.RecordBatch], pairs: KeyFilter, bits: int) -> Iterator[pa.RecordBatch]:
     """Counts of all longer phrases that consist of frequent ``pairs``."""
 
     def runs() -> Iterator[np.ndarray]:
@@ -121,7 +138,7 @@ def long_phrases(batches: Iterator[pa.RecordBatch], pairs: KeyFilter) -> Iterato
                 keys, at = phrases.keys(length)
                 yield keys[sum(frequent[at + k] for k in range(length - 1)) == length - 1]
 
-    return _counted(runs())
+    return _counted(runs(), bits)
 
 
 def phrase_counts(batches: Iterator[pa.RecordBatch], frequent: KeyFilter) -> Iterator[pa.RecordBatch]:
@@ -158,8 +175,8 @@ def frequent_in_a_shard(counts: DataFrame, support: int) -> DataFrame:
 
     What occurs ``support`` times in all does so in at least one shard.
     """
-    shard = F.pmod(F.spark_partition_id(), F.lit(SHARDS)).alias("shard")
-    return counts.select("key", "many", shard).groupBy("key", "shard").agg(F.sum("many").alias("many")).where(F.col("many") * SHARDS >= support).select("key")
+    sharded = counts.withColumn("shard", F.pmod(F.spark_partition_id(), F.lit(SHARDS)))
+    return sharded.groupBy("bucket").applyInArrow(lambda bucket: _frequent(bucket, support), "key bigint")
 
 
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
@@ -174,9 +191,12 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), F.col("text").cast("string").alias("text"))
     share = spark.sparkContext.broadcast
-    short = KeyFilter(frequent_in_a_shard(texts.mapInArrow(short_phrases, "key bigint, many bigint"), support))
+    # Texts have about one word or pair for every four bytes; buckets keep their size as the texts grow.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(FEWEST_BITS, (size // 4 // BUCKET_KEYS).bit_length())
+    short = KeyFilter(frequent_in_a_shard(texts.mapInArrow(lambda batches: short_phrases(batches, bits), COUNTS), support))
     pairs = share(short)
-    long = texts.mapInArrow(lambda batches: long_phrases(batches, pairs.value), "key bigint, many bigint")
+    long = texts.mapInArrow(lambda batches: long_phrases(batches, pairs.value, bits), COUNTS)
     candidates = share(short | KeyFilter(frequent_in_a_shard(long, support)))
     counts = texts.mapInArrow(lambda batches: phrase_counts(batches, candidates.value), "lang string, phrase string, many bigint")
     return counts.groupBy("lang", "phrase").agg(F.sum("many").alias("many")).where((F.col("many") >= support) | (F.col("phrase") == ""))
