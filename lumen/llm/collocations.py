@@ -27,7 +27,7 @@ PIECE_BYTES = 1 << 19
 BUFFERED_KEYS = 1 << 20
 FEWEST_BITS = 10
 BUCKET_KEYS = 1 << 20
-BUFFERED_PHRASES = 200_000
+BUFFERED_PHRASES = 400_000
 COUNTS = "bucket bigint, keys binary, many binary"
 
 
@@ -110,7 +110,7 @@ def _counted(runs: Iterator[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent(bucket: pa.Table, support: int) -> pa.Table:
-    """The keys of a bucket that reach their part of ``support`` in a shard."""
+    """The keys of a bucket that reach their part of ``support`` in a shard, and all of it over all shards."""
     keys, many = (utf8(bucket.column(name).combine_chunks())[0].view(kind) for name, kind in (("keys", np.uint64), ("many", "<u4")))
     shard = np.repeat(bucket.column("shard").to_numpy(), [len(k.as_buffer()) // 8 for k in bucket.column("keys")])
     found = []
@@ -118,7 +118,12 @@ def _frequent(bucket: pa.Table, support: int) -> pa.Table:
         own = own[np.argsort(keys[own])]
         first = np.flatnonzero(np.concatenate(([True], np.diff(keys[own]) > 0)))
         found.append(keys[own[first]][np.add.reduceat(many[own].astype(np.int64), first) * SHARDS >= support])
-    return pa.table({"key": np.unique(np.concatenate(found)).view(np.int64)})
+    candidates = np.unique(np.concatenate(found))
+    if len(candidates):
+        at = np.minimum(np.searchsorted(candidates, keys), len(candidates) - 1)
+        own = candidates[at] == keys
+        candidates = candidates[np.bincount(at[own], many[own], len(candidates)) >= support]
+    return pa.table({"key": candidates.view(np.int64)})
 
 
 def short_phrases(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
@@ -170,10 +175,11 @@ def phrase_counts(batches: Iterator[pa.RecordBatch], frequent: KeyFilter) -> Ite
         yield packed()
 
 
-def frequent_in_a_shard(counts: DataFrame, support: int) -> DataFrame:
-    """Keys that reach their part of ``support`` in one of ``SHARDS`` groups of tasks.
+def frequent_keys(counts: DataFrame, support: int) -> DataFrame:
+    """Keys with ``support``, found among those that reach their part of it in one of ``SHARDS`` groups of tasks.
 
-    What occurs ``support`` times in all does so in at least one shard.
+    What occurs ``support`` times in all does so in at least one shard. A bucket holds the counts of all shards, so
+    its candidates are counted over the whole corpus there.
     """
     sharded = counts.withColumn("shard", F.pmod(F.spark_partition_id(), F.lit(SHARDS)))
     return sharded.groupBy("bucket").applyInArrow(lambda bucket: _frequent(bucket, support), "key bigint")
@@ -184,7 +190,8 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
 
     The row with an empty phrase holds the number of all words in the language. Shards of the corpus are mined for
     phrases that reach their part of the support: words and pairs first, then what consists of frequent pairs. What is
-    frequent in one shard is a candidate, and all candidates are counted exactly over all texts.
+    frequent in one shard is a candidate, and all candidates are counted over all texts. Those that remain are written
+    out and counted once more by their words, so that the numbers don't depend on keys.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -194,10 +201,10 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     # Texts have about one word or pair for every four bytes; buckets keep their size as the texts grow.
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(FEWEST_BITS, (size // 4 // BUCKET_KEYS).bit_length())
-    short = KeyFilter(frequent_in_a_shard(texts.mapInArrow(lambda batches: short_phrases(batches, bits), COUNTS), support))
+    short = KeyFilter(frequent_keys(texts.mapInArrow(lambda batches: short_phrases(batches, bits), COUNTS), support))
     pairs = share(short)
     long = texts.mapInArrow(lambda batches: long_phrases(batches, pairs.value, bits), COUNTS)
-    candidates = share(short | KeyFilter(frequent_in_a_shard(long, support)))
+    candidates = share(short | KeyFilter(frequent_keys(long, support)))
     counts = texts.mapInArrow(lambda batches: phrase_counts(batches, candidates.value), "lang string, phrase string, many bigint")
     return counts.groupBy("lang", "phrase").agg(F.sum("many").alias("many")).where((F.col("many") >= support) | (F.col("phrase") == ""))
 
