@@ -38,7 +38,7 @@ def ranked(scores: Column) -> Column:
     )
 
 
-def top_k(scores: Column, k: int) -> Column:
+def top_k(scores: Column, k: int | Column) -> Column:
     """The ``k`` best ``(class_id, score)`` pairs, ties to the lower id."""
     return F.slice(ranked(scores), 1, k)
 

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumen.operators.matching import consecutive_pairs
 from lumen.operators.numbering import running_count
-from lumen.plans.matching import KEY_FRAME_THRESHOLD, KEY_FRAMES_BY_MATCH_RATIO_SQL, key_frames_by_match_ratio
+from lumen.plans.matching import (
+    KEY_FRAME_THRESHOLD,
+    KEY_FRAMES_BY_MATCH_RATIO_SQL,
+    MATCH_FRAMES_TO_TEMPLATES_SQL,
+    MIN_TEMPLATE_MATCHES,
+    key_frames_by_match_ratio,
+    match_frames_to_templates,
+)
 from lumen.plans.serving import CHOSEN_REPLY_CONCEPTS_SQL, chosen_replies, clean_concept, parse_concepts
-from lumen.session import read_table
+from lumen.session import fresh_dir, read_table
 
 
 def frames_in_scenes(frames: DataFrame, changes: DataFrame) -> DataFrame:
@@ -77,6 +85,52 @@ def frames_to_retag(spark: SparkSession, data_dir: str) -> DataFrame:
     return untagged_frames(key_frames_by_match_ratio(spark, data_dir), read_table(spark, data_dir, "tag_responses"))
 
 
+def appearances(detections: DataFrame, keypoints: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each unbroken run of frames that show an object: its place in the video (``seq``), its frames and time span.
+
+    ``detections`` are the frames (``video_id, frame_no, template_id``) that show an object, ``keypoints`` all frames
+    of the videos.  A frame goes on with a run if the video's frame before it shows the object too.
+    """
+    keys = ["video_id", "template_id"]
+    before = consecutive_pairs(keypoints).select("video_id", F.col("frame_no").alias("_last"), F.col("next_frame_no").alias("frame_no"))
+    earlier = detections.select(*keys, F.col("frame_no").alias("_last"), F.lit(True).alias("_goes_on"))
+    marked = detections.join(before, ["video_id", "frame_no"], "left").join(earlier, [*keys, "_last"], "left")
+    runs = running_count(marked, keys, "frame_no", F.col("_goes_on").isNull(), "_run")
+    times = keypoints.groupBy("video_id", "frame_no").agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"))
+    spans = runs.join(times, ["video_id", "frame_no"]).groupBy(*keys, (F.col("_run") - 1).cast("int").alias("seq")).agg(
+        F.min("frame_no").alias("first_frame"),
+        F.max("frame_no").alias("last_frame"),
+        F.count(F.lit(1)).alias("n_frames"),
+        F.min("start_ms").alias("start_ms"),
+        F.max("end_ms").alias("end_ms"),
+    )
+    names = templates.groupBy("template_id").agg(F.min("label").alias("label"))
+    return spans.join(names, "template_id").select(*keys, "seq", "label", "first_frame", "last_frame", "n_frames", "start_ms", "end_ms")
+
+
+def object_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each reference object is in view in each video."""
+    found = match_frames_to_templates(spark, data_dir).where(F.col("n_matches") >= MIN_TEMPLATE_MATCHES).drop("n_matches")
+    # The matches are needed on both sides of a join, so they are computed once.
+    path = fresh_dir(spark, "detections")
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    return appearances(found, *(read_table(spark, data_dir, name) for name in ("frame_keypoints", "template_keypoints")))
+
+
+OBJECT_APPEARANCES_SQL = f"""
+WITH m AS ({MATCH_FRAMES_TO_TEMPLATES_SQL}),
+s AS (SELECT *, n_matches >= 4 AS seen, row_number() OVER (PARTITION BY video_id, template_id ORDER BY frame_no) AS place FROM m),
+r AS (SELECT *, place - row_number() OVER (PARTITION BY video_id, template_id ORDER BY frame_no) AS run FROM s WHERE seen),
+t AS (SELECT video_id, frame_no, min(ts_ms) AS s, max(ts_ms) AS e FROM frame_keypoints GROUP BY ALL),
+l AS (SELECT template_id, min(label) AS label FROM template_keypoints GROUP BY template_id)
+SELECT video_id, template_id, (row_number() OVER (PARTITION BY video_id, template_id ORDER BY run) - 1)::INTEGER AS seq,
+  any_value(label) AS label, min(frame_no) AS first_frame, max(frame_no) AS last_frame, count(*)::BIGINT AS n_frames,
+  min(t.s) AS start_ms, max(t.e) AS end_ms
+FROM r JOIN t USING (video_id, frame_no) JOIN l USING (template_id)
+GROUP BY video_id, template_id, run
+"""
+
 SCENE_INDEX_SQL = rf"""
 WITH f AS (SELECT video_id, frame_no, min(ts_ms) AS s, max(ts_ms) AS e FROM frame_keypoints GROUP BY ALL),
 kf AS (SELECT video_id, frame_no FROM ({KEY_FRAMES_BY_MATCH_RATIO_SQL}) WHERE ratio < 0.01),

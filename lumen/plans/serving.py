@@ -9,11 +9,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.functions.vectors import top_k
+from lumen.functions.vectors import argmax, top_k
 from lumen.operators.images import decoded, image_cols, scaled_gray
 from lumen.operators.models import LinearHead, collect_head, linear_scores
 from lumen.plans.digits import SIDE, labels_of, softmax
@@ -169,7 +170,8 @@ def byte_scores(data: Column) -> Column:
     )
 
 
-def ranked_labels(df: DataFrame, keys: list[str], scores: Column, k: int, labels: DataFrame, value: str) -> DataFrame:
+def ranked_labels(df: DataFrame, keys: list[str], scores: Column, k: int | Column, labels: DataFrame, value: str) -> DataFrame:
+    """The ``k`` best classes of each row, from 1, with their names; the lower class id goes first on a tie."""
     r = df.select(*keys, F.posexplode(top_k(scores, k)).alias("pos", "t")).select(
         *keys,
         (F.col("pos") + 1).cast("int").alias("rank"),
@@ -221,6 +223,41 @@ def classify_camera_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_frames(f, camera_head(spark, data_dir), labels_of(spark, data_dir, CAMERA_MODEL))
 
 
+def settled_frames(frames: DataFrame, columns: list[str]) -> DataFrame:
+    """``device_id, frame_seq`` and ``columns`` of each frame's earliest copy; frames whose earliest copies differ are left out."""
+    epoch = F.lit("1970-01-01").cast(frames.schema["captured_at"].dataType)
+    low = F.min(F.struct("captured_at", *columns)).alias("low")
+    high = F.max(F.struct((epoch - F.col("captured_at")).alias("before"), *columns)).alias("high")
+    ends = frames.where("captured_at is not null").groupBy("device_id", "frame_seq").agg(low, high)
+    same = reduce(Column.__and__, (F.col(f"low.{c}").eqNullSafe(F.col(f"high.{c}")) for c in columns))
+    return ends.where(same).select("device_id", "frame_seq", *(f"low.{c}" for c in columns))
+
+
+def compare_scores(frames: DataFrame, head: LinearHead) -> DataFrame:
+    """How far the scores that phones computed lie from those of ``head``, for each device.
+
+    Only frames count that have all pixels and one score for each class; a device without any has null figures.
+    """
+    n_px, many = head.dim // 3, len(head.classes)
+    whole = (F.col("width") * F.col("height") == n_px) & (F.size("pixels") == n_px) & ~F.exists("pixels", lambda p: p.isNull())
+    usable = F.coalesce(whole & (F.length("device_scores") == many), F.lit(False))
+    x = F.transform(unpack_rgb(F.col("pixels")), lambda v: v / F.lit(255.0))
+    settled = settled_frames(frames, ["width", "height", "pixels", "device_scores"]).where(usable)
+    scored = settled.select("device_id", byte_scores(F.col("device_scores")).alias("phone"), linear_scores(head, x, softmax=True).alias("server"))
+    apart = F.aggregate(F.zip_with("phone", "server", lambda a, b: F.abs(a - b)), F.lit(0.0), lambda total, v: total + v) / many
+    agree = (argmax(F.col("phone")) == argmax(F.col("server"))).cast("bigint")
+    found = scored.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_frames"), F.sum(agree).alias("n_agree"), F.avg(apart).alias("mean_abs_diff"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return frames.select("device_id").distinct().join(found, "device_id", "left").select(
+        "device_id", count("n_frames"), count("n_agree"), (F.col("n_agree") / F.col("n_frames")).alias("agreement"), "mean_abs_diff"
+    )
+
+
+def compare_device_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each phone's quantised model against the server's on the frames that it sent."""
+    return compare_scores(read_table(spark, data_dir, "camera_frames"), camera_head(spark, data_dir))
+
+
 # ---------------------------------------------------------------- label lists
 
 def read_label_list(spark: SparkSession, data_dir: str) -> DataFrame:
