@@ -4,8 +4,8 @@ A network is any picklable object with ``model_id``, ``input_shape``
 (height, width, channels) and ``__call__(batch) -> embeddings`` where ``batch``
 is an ``N x H x W x C`` float32 array scaled to 0–1.  :class:`OnnxNetwork`
 wraps an ONNX file with ONNX Runtime, opened once per Python worker.  Images
-are resized bilinearly to the input shape inside Arrow batches, so the network
-always sees whole batches.
+are resized bilinearly to the input shape, and the network gets a batch of them
+at a time.
 
 A network that ends in class scores works the same way (:func:`class_scores`);
 :class:`SoftmaxNetwork` makes one from a linear head.  A network with its own
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from lumen.operators.images import gray_of, image_cols, resize_array
 from lumen.operators.models import LinearHead
+from lumen.operators.slices import sliced_udf
 
 #: A network gets as many images at once as have this many input values.
 BATCH_VALUES = 8_000_000
@@ -82,7 +83,7 @@ def class_scores(network) -> Column:
     dtype = getattr(network, "dtype", np.float32)
     at_once = max(1, BATCH_VALUES // int(np.prod(shape)))
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    @sliced_udf(T.ArrayType(T.DoubleType()))
     def run(h: pd.Series, w: pd.Series, c: pd.Series, data: pd.Series) -> pd.Series:
         images, scores = list(zip(h, w, c, data)), []
         for k in range(0, len(images), at_once):
@@ -96,7 +97,7 @@ def class_scores(network) -> Column:
 def _embedded(images: DataFrame, network, pixels: str, array_of) -> DataFrame:
     shape = tuple(network.input_shape)
 
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    @sliced_udf(T.ArrayType(T.FloatType()))
     def run(h: pd.Series, w: pd.Series, c: pd.Series, data: pd.Series) -> pd.Series:
         if len(h) == 0:
             return pd.Series([], dtype=object)
