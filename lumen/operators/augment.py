@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumen.operators.images import resize_array
+from lumen.operators.slices import sliced_udf
 
 
 def distort(px: np.ndarray, rng: np.random.Generator, size: int, crop: float, scale: float,
@@ -59,7 +60,7 @@ def augment(
     """``copies`` distorted versions of every decoded image: ``path, copy_no,
     height, width, n_channels, pixels`` (floats, not clipped)."""
 
-    @F.pandas_udf(AUGMENTED)
+    @sliced_udf(AUGMENTED)
     def run(path: pd.Series, copy_no: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series, data: pd.Series) -> pd.DataFrame:
         rows = []
         for p, k, hh, ww, cc, dd in zip(path, copy_no, h, w, c, data):
