@@ -87,6 +87,16 @@ def transfer_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_transfer_report(usable_embeddings(spark, data_dir), fresh_dir(spark, "training-log"))
 
 
+def embedded_copies(photos: DataFrame, network, copies: int = 2, seed: int = 17) -> DataFrame:
+    """``path, label, split, embedding`` of distorted copies of the training photos and of all other photos as they are."""
+    # Spark takes embeddings for small and would send all of them through the driver to join them.
+    about = photos.select("path", "label", "split").hint("merge")
+    distorted = augment(photos.where("split = 'training'"), copies=copies, size=network.input_shape[0], seed=seed)
+    learned = embed_pixels(distorted, network).join(about, "path").select("path", "label", "split", "embedding")
+    untouched = embed(photos.where("split != 'training'"), network).join(about, "path").select(*learned.columns)
+    return learned.unionByName(untouched)
+
+
 def learn_from_copies(spark: SparkSession, data_dir: str, network, out_dir: str, copies: int = 2, seed: int = 17) -> DataFrame:
     """Train a head on distorted copies of the training photos and predict the untouched test photos.
 
@@ -97,11 +107,7 @@ def learn_from_copies(spark: SparkSession, data_dir: str, network, out_dir: str,
     census(labelled_corpus(files))
     photos = decoded(labelled_corpus(files, keep=("content",)), keep=("path", "label")).where("is_valid")
     photos = photos.withColumn("split", stable_split_of(F.col("path"), 10.0, 10.0))
-    about = photos.select("path", "label", "split")
-    distorted = augment(photos.where("split = 'training'"), copies=copies, size=network.input_shape[0], seed=seed)
-    learned = embed_pixels(distorted, network).join(about, "path").select("path", "label", "split", "embedding")
-    untouched = embed(photos.where("split != 'training'"), network).join(about, "path").select(*learned.columns)
-    learned.unionByName(untouched).write.parquet(f"{out_dir}/embeddings")
+    embedded_copies(photos, network, copies, seed).write.parquet(f"{out_dir}/embeddings")
     rows = spark.read.parquet(f"{out_dir}/embeddings")
     trained = train_head(rows)
     spark.createDataFrame(trained.rows("distorted"), LOG).write.parquet(f"{out_dir}/log")

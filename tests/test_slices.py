@@ -14,6 +14,7 @@ from lumen.operators.images import decoded
 from lumen.operators.keypoints import extract
 from lumen.operators.slices import ROWS_AT_ONCE, sliced_udf
 from lumen.operators.training import train_softmax
+from lumen.plans.transfer import embedded_copies
 from lumen.session import ship_package
 
 N = 3 * ROWS_AT_ONCE + 5
@@ -82,3 +83,16 @@ def test_gradient_steps_equal_plain_ones(spark):
         w, b = w - 0.5 * p.T @ x / 700, b - 0.5 * p.mean(axis=0)
     assert np.allclose(run.weights, w) and np.allclose(run.bias, b)
     assert [r[:3] for r in run.log] == [("train", s, m) for s in (0, 3) for m in ("cross_entropy", "accuracy")]
+
+
+def test_embeddings_are_not_sent_through_the_driver(spark):
+    class Flat:
+        model_id, input_shape = "flat", (8, 8, 3)
+
+        def __call__(self, batch):
+            return batch.reshape(len(batch), -1)
+
+    split = F.when(F.col("path") < "p0100", "training").otherwise("testing")
+    found = embedded_copies(photos(spark).withColumn("label", F.lit("a")).withColumn("split", split), Flat())
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.groupBy("split").count().orderBy("split").collect() == [("testing", N - 100), ("training", 200)]
