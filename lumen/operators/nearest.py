@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from lumen.operators.partitioning import spread
 from lumen.operators.shared_rows import SharedRows, share_rows
+from lumen.operators.slices import slices
 
 _CHUNK = 64
 _BLOCK = 4096
@@ -88,9 +89,7 @@ def assign_words(
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         values = centers.values
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in (part for batch in batches for part in slices(batch, 1024)):
             x = np.stack(pdf[features].to_numpy()).astype(np.float64)
             idx, d2 = nearest_in_blocks(x, values, search)
             out = pdf[keep].copy()

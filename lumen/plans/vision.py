@@ -65,7 +65,9 @@ def classify_by_words(
     ``model_dir`` gets the vocabulary, the class names and the classifier.
     """
     photos = _photos(spark, data_dir).persist()
-    kp = extract(photos, lambda g: dense_keypoints(g)).join(photos.select("path", "label", "split"), "path")
+    # Spark takes descriptors for small and would send all of them through the driver to join them.
+    about = photos.select("path", "label", "split").hint("merge")
+    kp = extract(photos, lambda g: dense_keypoints(g)).join(about, "path")
     kp = kp.select("path", "label", "split", F.col("descriptor").cast("array<double>").alias("features")).persist()
     train_kp = spread(kp.where(F.col("split") == "training").select(array_to_vector("features").alias("fv")))
     model = KMeans(featuresCol="fv", k=k, maxIter=max_iter, seed=seed).fit(train_kp)
@@ -75,7 +77,7 @@ def classify_by_words(
     centers = share_centers(vocab)
     indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc").fit(photos)
     ids = indexer.transform(photos.select("path", "label", "split")).select("path", "split", F.col("y").cast("int").alias("label_id"))
-    words = assign_words(kp.join(ids.select("path", "label_id"), "path").withColumnRenamed("path", "file_name"),
+    words = assign_words(kp.join(ids.select("path", "label_id").hint("merge"), "path").withColumnRenamed("path", "file_name"),
                          centers, keep=["file_name", "label_id"])
     files = ids.select(F.col("path").alias("file_name"))
     hist = histograms_from_words(words, files, len(centers)).drop("split").join(
