@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumen.operators.models import TreeClassifier
+from lumen.operators.slices import slices
 from lumen.session import fresh_dir
 
 
@@ -73,7 +74,7 @@ def errors_by_size(fitted: TreeClassifier, test: DataFrame, max_depth: int, labe
     classes = np.asarray(fitted.classes)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in (part for batch in batches for part in slices(batch, 1024)):
             if len(rows):
                 chosen = classes[grown.predictions(np.stack(rows["x"].to_numpy()), max_depth)]
                 wrong = (chosen != rows["y"].to_numpy()).sum(axis=2).reshape(-1)
