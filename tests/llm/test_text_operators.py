@@ -79,6 +79,12 @@ def test_register_likelihood_tells_similar_sets():
     assert not near_duplicates.may_reach(of(keys[:1000]), of(keys[500:1500]), n, n, 85)[0]
 
 
+def test_unrelated_sets_hardly_share_a_register():
+    keys = np.random.default_rng(2).integers(0, 1 << 63, 200 * 300).astype(np.uint64)
+    rows = near_duplicates.registers(keys, np.arange(0, len(keys) + 1, 300))
+    assert (rows[:100] == rows[100:]).mean() < 0.002
+
+
 def test_markov_likelihood_sums_over_all_paths():
     model = HiddenMarkov.drawn(np.array([3.0, 1.0, 2.0]), 2)
     symbols, first = np.array([0, 2, 1, 1, 0]), np.array([0, 3, 3, 5])
