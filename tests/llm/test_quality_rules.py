@@ -10,14 +10,14 @@ from lumen.llm import quality_rules
 
 
 def symbols(text):
-    return [int(quality_rules.CLASS[c.encode()[-1]]) for c in text]
+    return np.frombuffer(text.encode("utf-16-le"), "<u2").tolist()
 
 
 def plain_model(texts, order=quality_rules.ORDER):
     """Interpolated modified Kneser-Ney by dictionaries; returns the probability of a symbol after others."""
     counts = [Counter() for _ in range(order)]
     for text in texts:
-        row = [0] * (order - 1) + symbols(text)
+        row = [0x20] * (order - 1) + symbols(text)
         counts[-1].update(tuple(row[k : k + order]) for k in range(len(row) - order + 1))
     for n in range(order - 2, -1, -1):
         counts[n].update(gram[1:] for gram in counts[n + 1])
@@ -30,7 +30,7 @@ def plain_model(texts, order=quality_rules.ORDER):
 
     def probability(gram):
         if not gram:
-            return 1 / quality_rules.CLASSES
+            return 1 / quality_rules.UNITS
         n = len(gram) - 1
         after = follow[n].get(gram[:-1])
         if after is None:
@@ -49,10 +49,16 @@ def test_model_equals_a_plain_one(spark):
     asked = ["the dog", "кит", "unseen Ω", "x"]
     codes, first = quality_rules.gram_codes(pa.array(asked))
     assert np.diff(first).tolist() == [len(t) for t in asked]
-    want = [np.log(probability(tuple(([0] * 3 + symbols(t))[k : k + 4]))) for t in asked for k in range(len(t))]
+    want = [np.log(probability(tuple(([0x20] * 3 + symbols(t))[k : k + 4]))) for t in asked for k in range(len(t))]
     assert np.allclose(model.log_probabilities(codes), want, atol=1e-5)
 
 
+def test_letters_of_other_alphabets_stay_apart():
+    codes, first = quality_rules.gram_codes(pa.array(["漢", "字", "E", "F", "1", "2", "😀"]))
+    assert len(set(codes[:6].tolist())) == 6
+    assert np.diff(first).tolist() == [1, 1, 1, 1, 1, 1, 2]
+
+
 def sentences(draw, letters, many=80):
     """Made-up text in which each word's letters follow one another in few ways."""
     stems = ["".join(letters[(k * 7 + j * 3) % len(letters)] for j in range(3 + k % 4)) for k in range(40)]
