@@ -10,7 +10,8 @@ from lumen.llm import quality_rules
 
 
 def symbols(text):
-    return np.frombuffer(text.encode("utf-16-le"), "<u2").tolist()
+    plain = "".join("0" if c in "0123456789" else " " if c in "\t\n\v\f\r" else c.lower() if c.isascii() else c for c in text)
+    return np.frombuffer(plain.encode("utf-16-le"), "<u2").tolist()
 
 
 def plain_model(texts, order=quality_rules.ORDER):
@@ -54,7 +55,7 @@ def test_model_equals_a_plain_one(spark):
 
 
 def test_letters_of_other_alphabets_stay_apart():
-    codes, first = quality_rules.gram_codes(pa.array(["漢", "字", "E", "F", "1", "2", "😀"]))
+    codes, first = quality_rules.gram_codes(pa.array(["漢", "字", "E", "F", ",", ";", "😀"]))
     assert len(set(codes[:6].tolist())) == 6
     assert np.diff(first).tolist() == [1, 1, 1, 1, 1, 1, 2]
 
