@@ -158,6 +158,16 @@ def test_byte_cuts_equal_plain_search(docs, rows):
     assert sorted((str(r.doc_id), r.n_removed, bytes(r.kept)) for r in found) == sorted(known)
 
 
+def test_gram_keys_are_short_and_may_be_shared():
+    texts = pa.record_batch([pa.array([1, 2]), pa.array([prose(8, 90), prose(9, 90)])], ["id", "text"])
+    keys = np.concatenate([b.column("key").to_numpy() for b in repeated_bytes.leading_grams(iter([texts]))])
+    assert len(keys) and not (keys & 0xFFFFFF).any()
+    # Under one key, a stretch repeats only the one with the same bytes.
+    parts = [b"a" * 25 + b"b" * 25, b"c" * 25 + b"d" * 25, b"a" * 25 + b"b" * 25]
+    rows = pa.record_batch([pa.array([5, 5, 5]), pa.array([1, 2, 3]), pa.array([0, 0, 0]), pa.array(parts)], ["key", "id", "place", "part"])
+    assert [b.column("id").to_pylist() for b in repeated_bytes.earlier_strings(iter([rows]))] == [[3]]
+
+
 def test_passage_cuts_equal_plain_search(docs, rows):
     seen, known = {}, []
     place = lambda r, k: (r[0] is None, r[0] or 0, k)
