@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -131,6 +132,16 @@ def test_rare_language_is_learned(spark):
     assert language.document_frequencies(docs.select("text"))[-1] == 3005
 
 
+def test_counting_grams_takes_little_memory():
+    texts = pa.record_batch([pa.array([prose(k, 400) for k in range(2000)])], ["text"])
+    tracemalloc.start()
+    (found,) = language.count_slots(iter([texts]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.column("many")[-1].as_py() == 2000
+    assert peak < 8 * texts.nbytes
+
+
 def test_dictionary_draws_on_all_blocks():
     late = [prose(k, 700).encode()[:4096] for k in range(80)]
     early = [block.replace(b"wort", b"satz") for block in late[:60]]
