@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lumen.llm import chat, collocations, ranking
+from lumen.llm.text import saved
 
 DOCS = "doc_id long, text string, lang string, score long, rank int, many long"
 EVENTS = "conv_id long, seq long, turn long, kind string, role string, text string, n_turns int"
@@ -95,6 +97,15 @@ def test_phrases_equal_plain_counts(docs, support, best):
     assert sorted(map(tuple, collocations.collocations(docs, support, best).collect())) == plain_phrases(rows, support, best)
 
 
+def test_only_one_text_gives_the_words_of_a_phrase(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(collocations, "saved", lambda rows, purpose: tables.setdefault(purpose, saved(rows, purpose)))
+    texts = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit("the same five words here").alias("text"))
+    found = collocations.frequent_phrases(texts.repartition(20)).collect()
+    assert sorted(r.many for r in found) == [200] * 14 + [1000]
+    assert tables["words"].where("phrase <> ''").count() == 14
+
+
 def test_phrases_of_no_documents(docs):
     assert collocations.collocations(docs.limit(0)).count() == 0
     assert collocations.collocations(docs.where("text is null")).count() == 0
