@@ -294,3 +294,18 @@ def test_family_around_the_limit_equals_all_pairs(spark, percent):
     got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent).collect()}
     assert got == {k: find(k) for k in range(len(sets))}
     assert 1 < len(set(got.values())) < len(sets)
+
+
+def test_pairs_just_below_the_limit_are_not_written_out(spark, monkeypatch):
+    """Made-up copies of one text with four changed words each: nearly all pairs have 83 percent in common."""
+    draw = np.random.default_rng(4)
+    texts = []
+    for k in range(200):
+        words = [f"w{i}" for i in range(450)]
+        for place in draw.choice(450, 4, replace=False):
+            words[place] = f"x{k}y{place}"
+        texts.append((k, " ".join(words)))
+    written, similar = [], near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, *rest: written.append(pairs.count()) or similar(pairs, *rest))
+    near_duplicates.group_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 85)
+    assert written[-1] < 5 * len(texts)
