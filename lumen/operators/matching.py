frames_to_retag: keypoints are shuffled once, not twice, for matching

Symptom: Matching consecutive frames shuffled every keypoint's descriptor twice: 12 MB on a table of 2.5 MB.
Evidence: A join looks up which frames also belong to the bucket before theirs. It shuffled the whole keypoint table, though only about one frame in 16 is copied.
Fix: A filter of fixed size (`lumen.operators.key_filter`) leaves out keypoints of all other frames before that join. It is broadcast, and doesn't grow with the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 262 -> 288 s, shuffle 1.24 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 776 -> 785 s, shuffle 7.39 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 273 -> 252 s, shuffle 1.24 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumen.operators.key_filter import likely_in
 from lumen.operators.partitioning import spread
 from lumen.operators.shared_rows import SharedRows, share_rows
 from lumen.operators.slices import slices
@@ -126,14 +127,17 @@ def route_to_frame_buckets(keypoints: DataFrame, pairs: DataFrame, cols: Sequenc
 
     A frame goes to its own bucket of ``bucket`` frame numbers; the first frame
     after a bucket is also copied into that bucket.  Each keypoint is shuffled
-    about ``1 + 1/bucket`` times instead of twice (once per pair it is in).
+    about ``1 + 1/bucket`` times instead of twice (once per pair it is in), and
+    only keypoints of frames to be copied are shuffled to find their other bucket.
     """
     kp = keypoints.select("video_id", "frame_no", *cols)
     home = kp.withColumn("_bucket", F.floor(F.col("frame_no") / bucket))
     crossing = pairs.where(
         F.floor(F.col("next_frame_no") / bucket) != F.floor(F.col("frame_no") / bucket)
     ).select("video_id", F.col("next_frame_no").alias("frame_no"), F.floor(F.col("frame_no") / bucket).alias("_bucket"))
-    extra = kp.join(crossing, ["video_id", "frame_no"])
+    frame = F.xxhash64("video_id", F.col("frame_no").cast("long")).alias("_frame")
+    edges = likely_in(kp.select("*", frame), "_frame", crossing.select(frame)).drop("_frame")
+    extra = edges.join(crossing, ["video_id", "frame_no"])
     return home.unionByName(extra)
 
 

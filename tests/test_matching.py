@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from lumen.operators.matching import consecutive_pairs, two_nearest
 from lumen.plans import lines, matching
@@ -79,3 +80,20 @@ def test_two_nearest_equals_whole_search():
     nearest, d1, d2 = two_nearest(targets, models)
     assert np.array_equal(nearest, d.argmin(1))
     assert np.array_equal(np.stack([d1, d2], 1), np.sort(d, 1)[:, :2])
+
+
+def test_only_frames_at_bucket_edges_are_looked_up(spark):
+    """Keypoints of all other frames are sorted out before the join that finds their second bucket."""
+    from lumen.operators.matching import consecutive_pairs, route_to_frame_buckets
+
+    kp = spark.range(400).select(F.lit("v").alias("video_id"), F.col("id").cast("int").alias("frame_no"), F.lit(0).alias("kp_id"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        routed = route_to_frame_buckets(kp, consecutive_pairs(kp), ["kp_id"], 16)
+        plan = routed._jdf.queryExecution().executedPlan().toString()
+        copied = {(r.frame_no, r._bucket) for r in routed.collect() if r.frame_no // 16 != r._bucket}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan
+    assert copied == {(k, k // 16 - 1) for k in range(16, 400, 16)}
