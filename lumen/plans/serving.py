scene_index: the reply for a frame is chosen in one pass over the replies

Symptom: Besides matching, scene_index shuffled the tagging replies, bodies included, several times and parsed them twice.
Evidence: The latest reply of each frame was found in one copy of the parsed replies and joined with another copy.
Fix: Concepts are ranked by their reply's time and body, so the chosen reply's rows are taken directly, without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 329 -> 325 s, shuffle 1.29 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 1038 -> 902 s, shuffle 8.03 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.13 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 353 -> 515 MB; with hot keys, at 1 GB of input CPU 413 -> 349 s, shuffle 1.31 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 139 -> 240 MB.

@@ -324,12 +324,9 @@ def concept_label_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def chosen_replies(concepts: DataFrame) -> DataFrame:
     """Concept rows of the reply chosen for each frame: the latest usable one,
     the smallest body on a tie.  A reply that was stored twice counts once."""
-    replies = concepts.select("video_id", "frame_no", "requested_at", "body").distinct()
     w = Window.partitionBy("video_id", "frame_no").orderBy(F.col("requested_at").desc(), F.col("body").asc())
-    best = replies.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    return concepts.join(best, ["video_id", "frame_no", "requested_at", "body"], "left_semi").dropDuplicates(
-        ["video_id", "frame_no", "pos"]
-    )
+    best = concepts.withColumn("_rank", F.rank().over(w)).where("_rank = 1").drop("_rank")
+    return best.dropna(subset=["video_id", "frame_no", "requested_at"]).dropDuplicates(["video_id", "frame_no", "pos"])
 
 
 def top_concepts(chosen: DataFrame, k: int = 3) -> DataFrame:

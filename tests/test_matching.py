@@ -97,3 +97,13 @@ def test_only_frames_at_bucket_edges_are_looked_up(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan
     assert copied == {(k, k // 16 - 1) for k in range(16, 400, 16)}
+
+
+def test_replies_are_chosen_without_a_join(spark):
+    from lumen.plans.serving import chosen_replies
+
+    # Made up for the test: repeated replies, a tie in time, and frames or times that are missing.
+    rows = [("v", 1, 5, "b", 0, "old"), ("v", 1, 7, "b", 0, "late"), ("v", 1, 7, "a", 0, "x"), ("v", 1, 7, "a", 1, "y"), ("v", 1, 7, "a", 1, "y"), ("v", 2, None, "a", 0, "z"), ("v", None, 3, "a", 0, "z"), (None, 3, 3, "a", 0, "z"), ("v", 4, None, "a", 0, "z"), ("v", 4, 1, "b", 0, "w")]
+    chosen = chosen_replies(spark.createDataFrame(rows, "video_id string, frame_no int, requested_at long, body string, pos int, name string"))
+    assert "Join" not in chosen._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.frame_no, r.pos, r.name) for r in chosen.collect()) == [(1, 0, "x"), (1, 1, "y"), (4, 0, "w")]
